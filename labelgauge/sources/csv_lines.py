@@ -79,7 +79,7 @@ def labelled_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     parsed = parse_fields(lines.join(catalog, "set_id"))
     bad_sets = parsed.filter(~F.col("good")).select("set_id").distinct()
     good = parsed.join(bad_sets, "set_id", "left_anti")
-    nums = F.transform("fields", lambda x: x.cast("double"))
+    nums = F.transform("fields", lambda x: x.try_cast("double"))
     return good.select(
         "set_id",
         "line_no",
