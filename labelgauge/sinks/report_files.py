@@ -123,3 +123,10 @@ def read_reports(spark: SparkSession, targets: dict[int, str]) -> DataFrame:
         "report_id", F.row_number().over(w).cast("int").alias("line_no"),
         F.col("value").alias("line"),
     )
+
+
+def remove_staging(spark: SparkSession, staging: str) -> None:
+    """Delete a staging folder that the caller created for this run."""
+    fs, p = _fs(spark, staging)
+    if fs.exists(p):
+        fs.delete(p, True)

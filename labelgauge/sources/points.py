@@ -5,9 +5,10 @@ point is identified by ``point_id`` alone.  A point is *usable* when its label
 is present and its feature array has exactly the declared ``n_features``
 entries, none NULL or NaN.  Only usable points enter the measures.
 
-Deduplication is a hash aggregate on ``point_id``: partial aggregation folds
-copies inside each map task, so even a point copied millions of times reaches
-the shuffle as one row per task.  The dataset catalogue is joined by
+Deduplication is a hash aggregate over the point's columns (copies are equal
+in all of them): partial aggregation folds copies inside each map task, so
+even a point copied millions of times reaches the shuffle as one row per
+task.  The dataset catalogue is joined by
 ``set_id`` and is small enough for Spark to broadcast by its own size check.
 """
 
@@ -32,7 +33,10 @@ def usable_points(points: DataFrame, datasets: DataFrame) -> DataFrame:
     """One row per usable point: point_id, set_id, features, label, observed_at, loaded_at.
 
     The usability test is per row and copies are identical, so filtering
-    before deduplication is exact and shrinks the shuffle.
+    before deduplication is exact and shrinks the shuffle.  Copies are equal
+    in every column, so the deduplication is a ``distinct`` over the kept
+    columns: a hash aggregate that folds copies map-side, and one whose
+    shuffle every consumer of the same plan shares.
     """
     cat = frame_catalog(datasets).select("set_id", "n_features")
     rows = points.join(cat, "set_id").filter(
@@ -40,20 +44,29 @@ def usable_points(points: DataFrame, datasets: DataFrame) -> DataFrame:
     )
     return rows.select(
         "point_id", "set_id", "features", "label", "observed_at", "loaded_at"
-    ).dropDuplicates(["point_id"])
+    ).distinct()
 
 
 def point_flags(points: DataFrame, datasets: DataFrame) -> DataFrame:
-    """One row per distinct point_id with its copy count and failure flags."""
+    """One row per distinct point_id with its copy count and failure flags.
+
+    Copies are identical in every column, so grouping by the columns the
+    flags need is grouping by point_id, as a hash aggregate.
+    """
     cat = frame_catalog(datasets).select("set_id", "n_features")
-    per_point = points.groupBy("point_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("set_id").alias("set_id"),
-        F.first("features").alias("features"),
-        F.first("label").alias("label"),
-        F.first("loaded_at").alias("loaded_at"),
+    per_point = points.groupBy("point_id", "set_id", "features", "label", "loaded_at").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     p = per_point.join(cat, "set_id", "left")
+    return p.select("point_id", "set_id", "copies", "loaded_at", *flag_columns())
+
+
+def flag_columns() -> list:
+    """The four failure flags of a row with ``features``, ``label`` and ``n_features``.
+
+    ``n_features`` is NULL for a set missing from the catalogue, which makes
+    any vector the wrong length.
+    """
     f = F.col("features")
     no_features = f.isNull()
     wrong_length = f.isNotNull() & (
@@ -63,15 +76,21 @@ def point_flags(points: DataFrame, datasets: DataFrame) -> DataFrame:
         f.isNotNull() & ~wrong_length & F.coalesce(has_bad_entry(f), F.lit(False))
     )
     no_label = F.col("label").isNull()
-    return p.select(
-        "point_id",
-        "set_id",
-        "copies",
-        "loaded_at",
+    return [
         no_features.alias("no_features"),
         wrong_length.alias("wrong_length"),
         bad_entry.alias("bad_entry"),
         no_label.alias("no_label"),
+    ]
+
+
+def first_reason() -> F.Column:
+    """The first failure of a flagged row, in the order of ``REASONS``; NULL when usable."""
+    return (
+        F.when(F.col("no_features"), "no_features")
+        .when(F.col("wrong_length"), "wrong_length")
+        .when(F.col("bad_entry"), "bad_entry")
+        .when(F.col("no_label"), "no_label")
     )
 
 
@@ -104,14 +123,8 @@ def validate_points(points: DataFrame, datasets: DataFrame) -> DataFrame:
 def rejected_points(points: DataFrame, datasets: DataFrame) -> DataFrame:
     """Quarantine: every unusable point with the first reason it fails."""
     flags = point_flags(points, datasets)
-    reason = (
-        F.when(F.col("no_features"), "no_features")
-        .when(F.col("wrong_length"), "wrong_length")
-        .when(F.col("bad_entry"), "bad_entry")
-        .when(F.col("no_label"), "no_label")
-    )
     return (
-        flags.withColumn("reason", reason)
+        flags.withColumn("reason", first_reason())
         .filter(F.col("reason").isNotNull())
         .select("point_id", "set_id", "reason", "loaded_at")
     )
