@@ -55,7 +55,7 @@ def _distances(q: np.ndarray, t: np.ndarray, metric: str) -> np.ndarray:
     return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
 
 
-def _make_kernel(keys, sides, k, metric, out_schema):
+def _make_kernel(keys, sides, k, metric, out_schema, skip_identical=True):
     names = [f.name for f in out_schema.fields]
     arrow_schema = pa.schema(
         [(f.name, _arrow_type(f.dataType)) for f in out_schema.fields]
@@ -75,7 +75,8 @@ def _make_kernel(keys, sides, k, metric, out_schema):
         out_q, out_side, out_n, out_d = [], [], [], []
         for start in range(0, nq, step):
             dist = _distances(qmat[start:start + step], tmat, metric)
-            dist[dist == 0.0] = np.inf
+            if skip_identical:
+                dist[dist == 0.0] = np.inf
             for si, mask in enumerate(masks):
                 m = int(mask.sum())
                 if m == 0:
@@ -123,8 +124,9 @@ def _join_keys(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
     return a.join(b, keys) if keys else a.crossJoin(b)
 
 
-def _cell_plan(train: DataFrame, queries: DataFrame, keys: list[str],
-               train_block: int, query_block: int) -> DataFrame:
+def cell_plan(train: DataFrame, queries: DataFrame, keys: list[str],
+              train_block: int, query_block: int) -> DataFrame:
+    """keys, tb, qb: the number of reference and query blocks of each key."""
     nt = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_t"))
     nq = queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_q"))
     both = _join_keys(nt, nq, keys)
@@ -135,6 +137,28 @@ def _cell_plan(train: DataFrame, queries: DataFrame, keys: list[str],
     )
 
 
+def blocked_sides(
+    train: DataFrame, queries: DataFrame, keys: list[str], train_block: int, query_block: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with block columns: every reference row meets every query row of its key
+    in exactly one (qblock, tblock) cell, and no cell holds more than about
+    ``train_block`` x ``query_block`` rows, whatever the key's size.
+    """
+    plan = cell_plan(train, queries, keys, train_block, query_block)
+    t = _join_keys(train, plan, keys)
+    t = t.withColumn("tblock", F.pmod(F.xxhash64("id"), F.col("tb")).cast("int")).withColumn(
+        "qblock", F.explode(F.sequence(F.lit(0), F.col("qb") - 1))
+    ).drop("tb", "qb")
+    q = _join_keys(queries, plan, keys)
+    q = q.withColumn("qblock", F.pmod(F.xxhash64("qid"), F.col("qb")).cast("int")).withColumn(
+        "tblock", F.explode(F.sequence(F.lit(0), F.col("tb") - 1))
+    ).drop("tb", "qb")
+    # Fresh column identities: both sides often derive from one frame.
+    t = t.select(*[F.col(c).alias(c) for c in t.columns])
+    q = q.select(*[F.col(c).alias(c) for c in q.columns])
+    return t, q, [*keys, "qblock", "tblock"]
+
+
 def knn_candidates(
     train: DataFrame,
     queries: DataFrame,
@@ -144,12 +168,14 @@ def knn_candidates(
     sides: Sequence[str] | None = None,
     train_block: int = TRAIN_BLOCK,
     query_block: int = QUERY_BLOCK,
+    skip_identical: bool = True,
 ) -> DataFrame:
     """keys, qid, side, nid, distance: each query's local top-k per cell and side.
 
     ``train`` has keys, ``id``, ``features`` and one boolean column per name in
     ``sides`` (rows of that side); ``queries`` has keys, ``qid``, ``features``.
-    Zero distances (exact duplicates) are never candidates.
+    Zero distances (exact duplicates) are never candidates unless
+    ``skip_identical`` is False.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")
@@ -158,19 +184,11 @@ def knn_candidates(
         train = train.withColumn("all", F.lit(True))
         sides = ["all"]
     sides = list(sides)
-    plan = _cell_plan(train, queries, keys, train_block, query_block)
-    t = _join_keys(train.select(*keys, "id", "features", *sides), plan, keys)
-    t = t.withColumn("tblock", F.pmod(F.xxhash64("id"), F.col("tb")).cast("int")).withColumn(
-        "qblock", F.explode(F.sequence(F.lit(0), F.col("qb") - 1))
-    ).drop("tb", "qb")
-    q = _join_keys(queries.select(*keys, "qid", "features"), plan, keys)
-    q = q.withColumn("qblock", F.pmod(F.xxhash64("qid"), F.col("qb")).cast("int")).withColumn(
-        "tblock", F.explode(F.sequence(F.lit(0), F.col("tb") - 1))
-    ).drop("tb", "qb")
-    cell = [*keys, "qblock", "tblock"]
-    # Fresh column identities: both sides often derive from one frame.
-    t = t.select(*[F.col(c).alias(c) for c in t.columns])
-    q = q.select(*[F.col(c).alias(c) for c in q.columns])
+    t, q, cell = blocked_sides(
+        train.select(*keys, "id", "features", *sides),
+        queries.select(*keys, "qid", "features"),
+        keys, train_block, query_block,
+    )
     out_schema = T.StructType(
         [train.schema[kname] for kname in keys]
         + [
@@ -180,7 +198,7 @@ def knn_candidates(
             T.StructField("distance", T.DoubleType()),
         ]
     )
-    kernel = _make_kernel(keys, sides, k, metric, out_schema)
+    kernel = _make_kernel(keys, sides, k, metric, out_schema, skip_identical)
     return t.groupBy(*cell).cogroup(q.groupBy(*cell)).applyInArrow(kernel, out_schema)
 
 
