@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INF = float("inf")
 
@@ -154,11 +155,50 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return reliable_checkpoint(df)
 
 
+LOCAL_LIMIT = 200_000
+
+
+def _finish_greedy(pdf):
+    """The remaining greedy steps of one dataset whose folded state fits one task."""
+    import numpy as np
+    import pandas as pd
+
+    inside = np.stack([np.asarray(x, dtype=bool) for x in pdf["inside"]])
+    w = pdf["cnt"].to_numpy(dtype=np.int64)
+    used = set(int(u) for u in pdf["used"].iloc[0])
+    n_total = int(pdf["n_total"].iloc[0])
+    d = int(pdf["d"].iloc[0])
+    key_vals = {c: pdf[c].iloc[0] for c in pdf.columns if c.startswith("k_")}
+    out = []
+    while True:
+        step = len(used) + 1
+        before = int(w.sum())
+        free = [j for j in range(d) if j not in used]
+        kept = {j: int(w[inside[:, j]].sum()) for j in free}
+        best = min(free, key=lambda j: (kept[j], j))
+        out.append((step, best, kept[best]))
+        stalled = kept[best] == before and step < d
+        if stalled and kept[best] > 0:
+            rest = sorted(j for j in free if j != best)
+            out.extend((step + 1 + i, j, kept[best]) for i, j in enumerate(rest))
+        if kept[best] == 0 or step >= d or stalled:
+            break
+        rows = inside[:, best]
+        inside, w = inside[rows], w[rows]
+        used.add(best)
+    res = pd.DataFrame(out, columns=["step", "feature", "n_remaining"])
+    for c, v in key_vals.items():
+        res[c] = v
+    res["n_total"] = n_total
+    return res
+
+
 def greedy_feature_order(
     df: DataFrame,
     bounds: DataFrame,
     keys: Sequence[str] = (),
     max_rounds: int | None = None,
+    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """keys, step, feature, n_remaining, efficiency: greedy choice of separating features.
 
@@ -170,9 +210,20 @@ def greedy_feature_order(
     empties its rows or uses its last feature.  Once no remaining feature
     removes a row, all later steps are known (the remaining features in index
     order, count unchanged), so the loop ends without walking every feature
-    of wide datasets.  Each round's state is checkpointed to cut lineage.
+    of wide datasets.
+
+    The rounds run as distributed jobs while a dataset's folded state is
+    large; once it holds at most ``local_limit`` masks (rounds shrink it
+    fast) the dataset's remaining rounds run in one task, so a wide dataset
+    does not pay one Spark job per feature.  Each distributed round's state
+    is checkpointed to cut lineage.
     """
     keys = list(keys)
+    if not keys:
+        one = df.withColumn("_one", F.lit(0))
+        b = bounds.withColumn("_one", F.lit(0))
+        out = greedy_feature_order(one, b, ["_one"], max_rounds, local_limit)
+        return out.drop("_one")
     masks = (
         inside_mask(df, bounds, keys)
         .groupBy(*keys, "inside")
@@ -181,12 +232,32 @@ def greedy_feature_order(
     totals = masks.groupBy(*keys).agg(
         F.sum("cnt").alias("n_total"), F.max(F.size("inside")).alias("d")
     )
-    joined = masks.join(totals, keys) if keys else masks.crossJoin(totals)
+    joined = masks.join(totals, keys)
     state = _checkpointed(joined.withColumn("used", F.array().cast("array<int>")))
-    wk = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    wk = Window.partitionBy(*keys)
     results: list[DataFrame] = []
+    renamed = {k: f"k_{k}" for k in keys}
+    local_schema = T.StructType(
+        [T.StructField(renamed[k], state.schema[k].dataType) for k in keys]
+        + [T.StructField("step", T.IntegerType()), T.StructField("feature", T.IntegerType()),
+           T.StructField("n_remaining", T.LongType()), T.StructField("n_total", T.LongType())]
+    )
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
+        sizes = state.groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
+        small = F.broadcast(sizes.filter(F.col("m") <= local_limit).select(*keys))
+        if max_rounds is None:
+            local = state.join(small, keys, "left_semi").select(
+                *[F.col(k).alias(renamed[k]) for k in keys], "inside", "cnt", "n_total", "d", "used"
+            )
+            finished = local.groupBy(*renamed.values()).applyInPandas(_finish_greedy, local_schema)
+            results.append(finished.select(
+                *[F.col(renamed[k]).alias(k) for k in keys], "step", "feature", "n_remaining",
+                "n_total",
+            ))
+            state = state.join(small, keys, "left_anti")
+            if not state.take(1):
+                break
         rounds += 1
         ex = state.select(
             *keys, "n_total", "d", "used", "cnt",
@@ -230,7 +301,7 @@ def greedy_feature_order(
         if not active.take(1):
             break
         chosen = active.select(*keys, F.col("feature").alias("chosen"))
-        nxt = state.join(chosen, keys) if keys else state.crossJoin(chosen)
+        nxt = state.join(chosen, keys)
         nxt = nxt.filter(F.get(F.col("inside"), F.col("chosen"))).withColumn(
             "used", F.array_union(F.col("used"), F.array(F.col("chosen").cast("int")))
         ).drop("chosen")

@@ -106,3 +106,16 @@ def test_greedy_order_removes_rows_step_by_step(spark):
     # The first pick leaves the fewest rows inside of any single feature.
     eff = overlap.feature_efficiency(overlap.overlap_counts(df, bounds, ["set_id"]), ["set_id"])
     assert order[0]["n_remaining"] == min(r["n_overlap"] for r in eff.collect())
+
+
+def test_greedy_local_and_distributed_rounds_agree(spark):
+    rnd = random.Random(9)
+    rows = [(s, [rnd.gauss(i % 3, 1.5) for _ in range(6)], str(i % 3))
+            for s in (1, 2) for i in range(150)]
+    df = _frame(spark, rows)
+    cfs = stats.class_feature_stats(df, ["set_id"])
+    bounds = overlap.bound_arrays(overlap.feature_summary(cfs, ["set_id"]), ["set_id"])
+    local = overlap.greedy_feature_order(df, bounds, ["set_id"]).collect()
+    spread = overlap.greedy_feature_order(df, bounds, ["set_id"], local_limit=0).collect()
+    assert sorted(local) == sorted(spread)
+    assert len(local) > 2
