@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labelgauge.functions.text import double_text
 from labelgauge.operators import measures, neighbors, sampling
 from labelgauge.sources import keel as K
+from labelgauge.plans.lineage import reliable_checkpoint
 from labelgauge.sources.tables import read_table
 
 
@@ -112,18 +113,27 @@ def keel_to_csv(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _labelled(spark: SparkSession, base: str) -> DataFrame:
-    return keel_to_labeled(spark, base).withColumnRenamed("line_no", "id")
+def keel_frame(spark: SparkSession, base: str) -> DataFrame:
+    """Encoded labelled rows of every readable KEEL set, id = line number.
+
+    Parsed once and checkpointed: the measures read their rows more than
+    once, and the text parsing, header catalogue and failure check are then
+    not repeated per read.
+    """
+    return reliable_checkpoint(keel_to_labeled(spark, base).withColumnRenamed("line_no", "id"))
+
+
+
 
 
 def keel_classic_measures(spark: SparkSession, base: str) -> DataFrame:
     """Per KEEL set: the seven classic measures of its encoded rows."""
-    m = measures.classic_measures(_labelled(spark, base), ["set_id"])
+    m = measures.classic_measures(keel_frame(spark, base), ["set_id"])
     return m.select("set_id", "n_rows", "n_classes", "f1", "f2", "log10_f2",
                     "f3", "f4", "t2", "c1", "c2")
 
 
 def keel_neighborhood_density(spark: SparkSession, base: str) -> DataFrame:
     """Per KEEL set: ND with k = 1 over the encoded rows, id = line number."""
-    tagged = sampling.tag_samples(_labelled(spark, base), "id")
+    tagged = sampling.tag_samples(keel_frame(spark, base), "id")
     return neighbors.neighborhood_density(tagged, ["set_id"], k=1)
