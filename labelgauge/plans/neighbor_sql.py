@@ -6,7 +6,7 @@ nearest first.  Distances equal to about 12 significant digits tie and are
 ordered by point id.  The tests run them over the same tables.
 """
 
-from labelgauge.plans.point_sql import USABLE_POINTS
+from labelgauge.plans.point_sql import SPLIT, USABLE_POINTS
 
 USABLE_PROBES = """
 probes_ok AS (
@@ -57,16 +57,6 @@ SELECT q.probe_id, q.set_id, coalesce(p.m, 0)::INTEGER AS n_neighbors,
 FROM probes_ok q LEFT JOIN per_probe p ON q.probe_id = p.probe_id
 """
 
-SPLIT = """
-tagged AS (
-    SELECT *,
-        ('0x' || substr(md5('123456789:split:' || point_id::VARCHAR), 1, 8))::UBIGINT
-            / 4294967296.0 < 0.9 AS is_train,
-        ('0x' || substr(md5('123456789:half:' || point_id::VARCHAR), 1, 8))::UBIGINT
-            / 4294967296.0 < 0.5 AS half_draw
-    FROM usable
-)"""
-
 TEST_DISTANCES = f"""
 WITH {USABLE_POINTS}, {SPLIT},
 pairs AS (

@@ -87,8 +87,8 @@ SELECT set_id, count(*) AS n_rows, count_if(u_split < 0.9) AS n_train,
 FROM u GROUP BY set_id
 """
 
-CLASSIC_MEASURES_SQL = f"""
-WITH {USABLE_POINTS}, {CELLS},
+CLASSIC_PARTS = f"""
+{USABLE_POINTS}, {CELLS},
 feature_sums AS (
     SELECT set_id, feature, sum(n * mean) / sum(n) AS mean_all FROM cfs GROUP BY set_id, feature
 ),
@@ -96,6 +96,7 @@ summary AS (
     SELECT c.set_id, c.feature,
            max(c.min) AS lo, min(c.max) AS hi,
            max(c.max) - min(c.min) AS span,
+           min(c.min) AS range_min, max(c.max) AS range_max,
            sum(c.n * (c.mean - f.mean_all) * (c.mean - f.mean_all)) AS between_ss,
            sum(c.n * c.variance) AS within_ss
     FROM cfs c JOIN feature_sums f USING (set_id, feature)
@@ -145,8 +146,146 @@ balance AS (
     JOIN datasets d ON d.set_id = c.set_id
     GROUP BY c.set_id, t.n_rows, t.n_classes, d.n_features
 )
+"""
+
+CLASSIC_MEASURES_SQL = f"""
+WITH {CLASSIC_PARTS}
 SELECT b.set_id, b.n_rows::BIGINT AS n_rows, b.n_features, b.n_classes::BIGINT AS n_classes,
        f12.f1, f12.f2, CASE WHEN f12.f2 > 0 THEN log10(f12.f2) END AS log10_f2,
        f34.f3, f34.f4, b.t2, b.c1, b.c2
 FROM balance b JOIN f12 USING (set_id) JOIN f34 USING (set_id)
 """
+
+FEATURE_STATS_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, feature::INTEGER AS feature, min(min) AS min, max(max) AS max,
+       sum(n * mean) / sum(n) AS mean
+FROM cfs GROUP BY set_id, feature
+"""
+
+OVERLAP_BOUNDS_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, feature::INTEGER AS feature, lo, hi, range_min, range_max FROM summary
+"""
+
+FISHER_RATIOS_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, feature::INTEGER AS feature, between_ss, within_ss, ratio FROM ratios
+"""
+
+FEATURE_EFFICIENCY_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, feature::INTEGER AS feature, n_in AS n_overlap, (n - n_in) / n AS efficiency
+FROM per_feature
+"""
+
+DATASET_SHAPE_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, n_rows::BIGINT AS n_rows, n_features, n_classes::BIGINT AS n_classes FROM balance
+"""
+
+MAX_FISHER_RATIO_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, f1 FROM f12
+"""
+
+OVERLAP_VOLUME_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, f2, CASE WHEN f2 > 0 THEN log10(f2) END AS log10_f2 FROM f12
+"""
+
+MAX_FEATURE_EFFICIENCY_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, f3 FROM f34
+"""
+
+COLLECTIVE_EFFICIENCY_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, f4 FROM f34
+"""
+
+POINTS_PER_DIMENSION_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, n_rows::BIGINT AS n_rows, t2 FROM balance
+"""
+
+CLASS_ENTROPY_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, n_classes::BIGINT AS n_classes, c1 FROM balance
+"""
+
+IMBALANCE_RATIO_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT set_id, n_classes::BIGINT AS n_classes, c2 FROM balance
+"""
+
+OVERLAP_REGION_POINTS_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT point_id, set_id FROM per_row WHERE all_in
+"""
+
+OVERLAP_ROWS_BY_CLASS_SQL = f"""
+WITH {CLASSIC_PARTS}
+SELECT u.set_id, u.label, count(*) AS n, count_if(r.all_in) AS n_inside,
+       count_if(r.all_in) / count(*) AS share
+FROM usable u JOIN per_row r ON u.point_id = r.point_id
+GROUP BY u.set_id, u.label
+"""
+
+SPLIT = """
+tagged AS (
+    SELECT *,
+        ('0x' || substr(md5('123456789:split:' || point_id::VARCHAR), 1, 8))::UBIGINT
+            / 4294967296.0 < 0.9 AS is_train,
+        ('0x' || substr(md5('123456789:half:' || point_id::VARCHAR), 1, 8))::UBIGINT
+            / 4294967296.0 < 0.5 AS half_draw
+    FROM usable
+)"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH {USABLE_POINTS}, {SPLIT}
+SELECT point_id, set_id, CASE WHEN is_train THEN 'train' ELSE 'test' END AS split FROM tagged
+"""
+
+HALF_SAMPLE_SQL = f"""
+WITH {USABLE_POINTS}, {SPLIT}
+SELECT point_id, set_id FROM tagged WHERE is_train AND half_draw
+"""
+
+REJECTED_POINTS_SQL = """
+WITH per_point AS (
+    SELECT point_id, any_value(set_id) AS set_id, any_value(features) AS features,
+           any_value(label) AS label, any_value(loaded_at) AS loaded_at
+    FROM points GROUP BY point_id
+),
+reasons AS (
+    SELECT p.point_id, p.set_id, p.loaded_at,
+        CASE WHEN p.features IS NULL THEN 'no_features'
+             WHEN d.n_features IS NULL OR len(p.features) <> d.n_features THEN 'wrong_length'
+             WHEN len(list_filter(p.features, lambda x: x IS NULL OR isnan(x))) > 0
+                 THEN 'bad_entry'
+             WHEN p.label IS NULL THEN 'no_label' END AS reason
+    FROM per_point p LEFT JOIN datasets d ON p.set_id = d.set_id AND d.origin = 'frame'
+)
+SELECT point_id, set_id, reason, timezone('UTC', loaded_at) AS loaded_at
+FROM reasons WHERE reason IS NOT NULL
+"""
+
+POINT_LABEL_INDEX_SQL = f"""
+WITH {USABLE_POINTS},
+labels AS (
+    SELECT DISTINCT u.set_id, u.label, list_position(d.class_names, u.label) AS pos,
+           coalesce(len(d.class_names), 0) AS n_declared
+    FROM usable u JOIN datasets d ON u.set_id = d.set_id
+),
+indexed AS (
+    SELECT set_id, label,
+        CASE WHEN pos IS NOT NULL AND pos > 0 THEN pos - 1
+             ELSE n_declared + row_number() OVER (
+                 PARTITION BY set_id, (pos IS NULL OR pos = 0) ORDER BY label) - 1
+        END::DOUBLE AS label_index
+    FROM labels
+)
+SELECT u.point_id, u.set_id, u.label, i.label_index
+FROM usable u JOIN indexed i ON u.set_id = i.set_id AND u.label = i.label
+"""
