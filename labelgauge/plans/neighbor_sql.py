@@ -6,7 +6,7 @@ nearest first.  Distances equal to about 12 significant digits tie and are
 ordered by point id.  The tests run them over the same tables.
 """
 
-from labelgauge.plans.point_sql import SPLIT, USABLE_POINTS
+from labelgauge.plans.point_sql import LONG_SELECT, MEASURE_PARTS, SPLIT, USABLE_POINTS
 
 USABLE_PROBES = """
 probes_ok AS (
@@ -57,8 +57,7 @@ SELECT q.probe_id, q.set_id, coalesce(p.m, 0)::INTEGER AS n_neighbors,
 FROM probes_ok q LEFT JOIN per_probe p ON q.probe_id = p.probe_id
 """
 
-TEST_DISTANCES = f"""
-WITH {USABLE_POINTS}, {SPLIT},
+DISTANCE_PARTS = """
 pairs AS (
     SELECT t.point_id, t.set_id, r.half_draw,
            sqrt(list_reduce(list_transform(list_zip(t.features, r.features),
@@ -70,22 +69,36 @@ per_test AS (
         coalesce(min(p.distance) FILTER (WHERE p.distance > 0), 'inf'::DOUBLE) AS dist_full,
         coalesce(min(p.distance) FILTER (WHERE p.distance > 0 AND p.half_draw), 'inf'::DOUBLE)
             AS dist_half
-    FROM tagged t LEFT JOIN pairs p ON t.point_id = p.point_id
+    FROM tagged t LEFT JOIN pairs p ON t.point_id = p.point_id AND t.set_id = p.set_id
     WHERE NOT t.is_train
     GROUP BY t.point_id, t.set_id
+),
+per_set AS (
+    SELECT set_id, count(*) AS n_test, avg(dist_full) AS dist_full, avg(dist_half) AS dist_half
+    FROM per_test GROUP BY set_id
+),
+density AS (
+    SELECT s.set_id, coalesce(p.n_test, 0)::BIGINT AS n_test, p.dist_full, p.dist_half,
+        CASE WHEN p.dist_full <> 0 AND p.dist_full <> 'inf'::DOUBLE
+             THEN 100 * abs(p.dist_full - p.dist_half) / p.dist_full END AS nd
+    FROM (SELECT DISTINCT set_id FROM usable) s LEFT JOIN per_set p ON s.set_id = p.set_id
 )"""
 
-TEST_DISTANCES_SQL = TEST_DISTANCES + """
+TEST_DISTANCES_SQL = f"""
+WITH {USABLE_POINTS}, {SPLIT}, {DISTANCE_PARTS}
 SELECT point_id, set_id, dist_full, dist_half FROM per_test
 """
 
-NEIGHBORHOOD_DENSITY_SQL = TEST_DISTANCES + """,
-per_set AS (
-    SELECT set_id, count(*) AS n_test, avg(dist_full) AS dist_full, avg(dist_half) AS dist_half
-    FROM per_test GROUP BY set_id
+NEIGHBORHOOD_DENSITY_SQL = f"""
+WITH {USABLE_POINTS}, {SPLIT}, {DISTANCE_PARTS}
+SELECT set_id, n_test, dist_full, dist_half, nd FROM density
+"""
+
+COMPLEXITY_REPORT_SQL = f"""
+WITH {USABLE_POINTS}, {MEASURE_PARTS}, {SPLIT}, {DISTANCE_PARTS},
+classic AS (
+    SELECT b.set_id, f12.f1, f12.f2, f34.f3, f34.f4, b.t2, b.c1, b.c2
+    FROM balance b JOIN f12 USING (set_id) JOIN f34 USING (set_id)
 )
-SELECT s.set_id, coalesce(p.n_test, 0)::BIGINT AS n_test, p.dist_full, p.dist_half,
-    CASE WHEN p.dist_full <> 0 AND p.dist_full <> 'inf'::DOUBLE
-         THEN 100 * abs(p.dist_full - p.dist_half) / p.dist_full END AS nd
-FROM (SELECT DISTINCT set_id FROM usable) s LEFT JOIN per_set p ON s.set_id = p.set_id
+{LONG_SELECT} UNION ALL SELECT set_id, 'ND' AS metric, nd AS value FROM density
 """

@@ -87,8 +87,8 @@ SELECT set_id, count(*) AS n_rows, count_if(u_split < 0.9) AS n_train,
 FROM u GROUP BY set_id
 """
 
-CLASSIC_PARTS = f"""
-{USABLE_POINTS}, {CELLS},
+MEASURE_PARTS = f"""
+{CELLS},
 feature_sums AS (
     SELECT set_id, feature, sum(n * mean) / sum(n) AS mean_all FROM cfs GROUP BY set_id, feature
 ),
@@ -148,6 +148,20 @@ balance AS (
 )
 """
 
+CLASSIC_PARTS = f"{USABLE_POINTS}, {MEASURE_PARTS}"
+
+CLASSIC_SELECT = """
+SELECT b.set_id, b.n_rows::BIGINT AS n_rows, b.n_features, b.n_classes::BIGINT AS n_classes,
+       f12.f1, f12.f2, CASE WHEN f12.f2 > 0 THEN log10(f12.f2) END AS log10_f2,
+       f34.f3, f34.f4, b.t2, b.c1, b.c2
+FROM balance b JOIN f12 USING (set_id) JOIN f34 USING (set_id)
+"""
+
+LONG_SELECT = " UNION ALL ".join(
+    f"SELECT set_id, '{m.upper()}' AS metric, {m} AS value FROM classic"
+    for m in ("f1", "f2", "f3", "f4", "t2", "c1", "c2")
+)
+
 CLASSIC_MEASURES_SQL = f"""
 WITH {CLASSIC_PARTS}
 SELECT b.set_id, b.n_rows::BIGINT AS n_rows, b.n_features, b.n_classes::BIGINT AS n_classes,
