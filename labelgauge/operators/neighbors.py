@@ -16,7 +16,7 @@ window ranks the few candidates per query.  A hot dataset simply gets more
 cells, so no task ever holds more than one cell, whatever the skew.
 
 ``strategy="expr"`` runs the same join with DataFrame expressions only (an
-equi-join on the keys and a window top-k); it is the brute-force reference
+equi-join on the keys and a window top-k); it is the brute-force form
 the blocked kernel is tested against and suits small inputs.
 """
 

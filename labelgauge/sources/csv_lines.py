@@ -40,9 +40,19 @@ def parse_fields(lines: DataFrame, width_col: str = "n_features") -> DataFrame:
     return checked.withColumn("error", error).withColumn("good", F.col("error").isNull())
 
 
-def csv_validation(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per dataset in ``catalog`` (set_id, n_features): n_lines, n_bad, first_bad_line, ok."""
-    parsed = parse_fields(lines.join(catalog, "set_id"))
+def parsed_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lines of the catalogued datasets with their fields and checks (see ``parse_fields``)."""
+    return parse_fields(lines.join(catalog, "set_id"))
+
+
+def csv_validation(
+    lines: DataFrame, catalog: DataFrame, parsed: DataFrame | None = None
+) -> DataFrame:
+    """Per dataset in ``catalog`` (set_id, n_features): n_lines, n_bad, first_bad_line, ok.
+
+    ``parsed`` (from ``parsed_lines``) saves parsing the text again.
+    """
+    parsed = parsed if parsed is not None else parsed_lines(lines, catalog)
     per_set = parsed.groupBy("set_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~F.col("good")).alias("n_bad"),
@@ -74,9 +84,11 @@ def csv_failures(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def labelled_rows(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def labelled_rows(
+    lines: DataFrame, catalog: DataFrame, parsed: DataFrame | None = None
+) -> DataFrame:
     """set_id, line_no, features (array<double>), label (double) of good datasets only."""
-    parsed = parse_fields(lines.join(catalog, "set_id"))
+    parsed = parsed if parsed is not None else parsed_lines(lines, catalog)
     bad_sets = parsed.filter(~F.col("good")).select("set_id").distinct()
     good = parsed.join(bad_sets, "set_id", "left_anti")
     nums = F.transform("fields", lambda x: x.try_cast("double"))

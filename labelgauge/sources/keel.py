@@ -194,9 +194,14 @@ def checked_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return j.withColumn("error", error)
 
 
-def keel_validation(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per KEEL dataset: line counts by error, missing and out-of-range fields, ok."""
-    c = checked_lines(headers, lines)
+def keel_validation(
+    headers: DataFrame, lines: DataFrame, checked: DataFrame | None = None
+) -> DataFrame:
+    """Per KEEL dataset: line counts by error, missing and out-of-range fields, ok.
+
+    ``checked`` (from ``checked_lines``) saves checking the lines again.
+    """
+    c = checked if checked is not None else checked_lines(headers, lines)
     per_set = c.groupBy("set_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if("wrong_count").alias("n_wrong_count"),
@@ -235,13 +240,16 @@ STRUCTURAL = ("wrong_count",)
 ENCODING = ("wrong_count", "unknown_nominal", "bad_number")
 
 
-def encoded_lines(headers: DataFrame, lines: DataFrame, errors=ENCODING) -> DataFrame:
+def encoded_lines(
+    headers: DataFrame, lines: DataFrame, errors=ENCODING, checked: DataFrame | None = None
+) -> DataFrame:
     """Lines of datasets without ``errors``, with ``value`` (array<double>) per attribute.
 
     ``value`` is the encoded field with -1.0 for missing; ``number`` is the
     parsed number of numeric fields; ``scaled`` the range-scaled number.
     """
-    c = _good_sets_only(checked_lines(headers, lines), errors)
+    c = checked if checked is not None else checked_lines(headers, lines)
+    c = _good_sets_only(c, errors)
     number = F.transform(
         "fields",
         lambda x, i: F.when(kind(i).isin("integer", "real") & (x != "?"), x.try_cast("double")),
