@@ -21,11 +21,12 @@ def _raw(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "points"), read_table(spark, base, "datasets")
 
 
-def labelled_points(spark: SparkSession, base: str) -> DataFrame:
-    """Usable points as a labelled frame: set_id, point_id, features, label, observed_at."""
+def labelled_points(spark: SparkSession, base: str, with_time: bool = False) -> DataFrame:
+    """Usable points as a labelled frame: set_id, point_id, features, label[, observed_at]."""
     pts, ds = _raw(spark, base)
-    return P.usable_points(pts, ds).select(
-        "set_id", "point_id", "features", "label", "observed_at"
+    extra = ("observed_at",) if with_time else ()
+    return P.usable_points(pts, ds, extra).select(
+        "set_id", "point_id", "features", "label", *extra
     )
 
 
@@ -213,7 +214,7 @@ def utc_month(ts: str) -> F.Column:
 
 def measures_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Per set and month of observation: the seven classic measures of that month."""
-    df = labelled_points(spark, base).withColumn("month", utc_month("observed_at"))
+    df = labelled_points(spark, base, with_time=True).withColumn("month", utc_month("observed_at"))
     keys = ["set_id", "month"]
     return measures.classic_measures(df, keys).select(
         *keys, "n_rows", "f1", "f2", "f3", "f4", "t2", "c1", "c2"

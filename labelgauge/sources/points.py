@@ -29,8 +29,16 @@ def frame_catalog(datasets: DataFrame) -> DataFrame:
     )
 
 
-def usable_points(points: DataFrame, datasets: DataFrame) -> DataFrame:
-    """One row per usable point: point_id, set_id, features, label, observed_at, loaded_at.
+POINT_KEYS = ("point_id", "set_id", "features", "label")
+
+
+def usable_points(
+    points: DataFrame, datasets: DataFrame, extra: tuple[str, ...] = ("observed_at", "loaded_at")
+) -> DataFrame:
+    """One row per usable point: point_id, set_id, features, label and the ``extra`` columns.
+
+    Jobs that need no timestamps pass ``extra=()`` so that the scan reads
+    only the four columns they use.
 
     The usability test is per row and copies are identical, so filtering
     before deduplication is exact and shrinks the shuffle.  Copies are equal
@@ -42,9 +50,7 @@ def usable_points(points: DataFrame, datasets: DataFrame) -> DataFrame:
     rows = points.join(cat, "set_id").filter(
         F.col("label").isNotNull() & is_clean_vector("features", F.col("n_features"))
     )
-    return rows.select(
-        "point_id", "set_id", "features", "label", "observed_at", "loaded_at"
-    ).distinct()
+    return rows.select(*POINT_KEYS, *extra).distinct()
 
 
 def point_flags(points: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -137,7 +143,7 @@ def index_point_labels(points: DataFrame, datasets: DataFrame) -> DataFrame:
     code point order.  The ranking runs on the distinct (set, label) table,
     which is class-sized, never on the points themselves.
     """
-    pts = usable_points(points, datasets).select("point_id", "set_id", "label")
+    pts = usable_points(points, datasets, ()).select("point_id", "set_id", "label")
     return pts.join(label_index_table(pts, datasets), ["set_id", "label"]).select(
         "point_id", "set_id", "label", "label_index"
     )
