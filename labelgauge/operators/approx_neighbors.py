@@ -6,16 +6,19 @@ distance at rank r.  The search skips whole regions of the reference rows
 only when they provably cannot hold a row that close.
 
 Index.  Each dataset draws about ``sqrt(n)`` pivots from its reference rows
-by a seeded hash (at least one per dataset), every reference row joins the
-cell of its nearest pivot, and each cell records its radius: the largest
-distance from its pivot to one of its rows.  For a query q and a cell with
-pivot p and radius r, the triangle inequality bounds every row of the cell
-from below by ``lb = d(q, p) - r``.
+by a seeded hash (at least one per dataset) and about ``n^(1/4)`` top
+pivots from those.  A reference row joins the group of its nearest top
+pivot and the cell of the nearest pivot in that group; each group and cell
+records its radius, the largest distance from its pivot to one of its rows.
+For a query q and a cell with pivot p and radius r, the triangle inequality
+bounds every row of the cell from below by ``lb = d(q, p) - r``, and a group
+likewise.
 
 Search, two rounds.  (1) Each query searches its home cell (nearest pivot)
 exactly and takes ``U``, its k-th smallest non-zero distance there (infinite
 with fewer than k).  (2) It then searches every other cell with
-``lb < U / (1 + epsilon)``, and the ranks are merged.  A cell left out has
+``lb < U / (1 + epsilon)`` (looking only into groups that pass the same
+test), and the ranks are merged.  A cell left out has
 every row at distance at least ``U / (1 + epsilon)``; so if a true
 neighbour of rank r was missed, the exact r-th distance is at least
 ``U / (1 + epsilon)`` while the reported one is at most ``U``.
@@ -45,10 +48,12 @@ BOUND_SLACK = 1e-12
 PIVOT_BLOCK = 1024
 
 
-def pivots(train: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
+def pivots(
+    train: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED, salt: str = "pivot"
+) -> DataFrame:
     """keys, id, features: about sqrt(n) reference rows per key, at least one."""
     keys = list(keys)
-    u = unit_hash("pivot", "id", seed)
+    u = unit_hash(salt, "id", seed)
     t = train.select(*keys, "id", "features", u.alias("u"))
     per_key = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("u").alias("u_min"))
     j = t.join(per_key, keys) if keys else t.crossJoin(per_key)
@@ -133,25 +138,57 @@ def _against_pivots(
     return out
 
 
+def _locate(top: DataFrame, piv_g: DataFrame, rows: DataFrame, keys: list[str],
+            metric: str) -> DataFrame:
+    """keys, qid, grp, to_top, cell, to_pivot: each row's group (nearest top pivot) and
+    cell (nearest pivot of that group)."""
+    g = _against_pivots(top, rows, keys, "nearest", metric).select(
+        *keys, "qid", F.col("pid").alias("grp"), F.col("distance").alias("to_top")
+    )
+    rg = rows.join(g, [*keys, "qid"])
+    c = _against_pivots(piv_g, rg.select(*keys, "grp", "qid", "features"), [*keys, "grp"],
+                        "nearest", metric)
+    return rg.select(*keys, "qid", "grp", "to_top").join(
+        c.select(*keys, "grp", "qid", F.col("pid").alias("cell"),
+                 F.col("distance").alias("to_pivot")),
+        [*keys, "grp", "qid"],
+    )
+
+
 def _indexed_candidates(
     train: DataFrame, queries: DataFrame, keys: list[str], k: int, metric: str,
     epsilon: float, seed: int,
 ) -> DataFrame:
-    """keys, qid, side, nid, distance: candidates of the two-round pivot search."""
+    """keys, qid, side, nid, distance: candidates of the two-round pivot search.
+
+    The index has two levels: about sqrt(n) pivots and, over them, about
+    n^(1/4) top pivots.  A row joins the group of its nearest top pivot and
+    the cell of the nearest pivot in that group, so locating a row costs about
+    2 n^(1/4) distances instead of sqrt(n).  Any assignment keeps the bounds
+    valid, because each group and cell records its own radius.
+    """
     cell_keys = [*keys, "cell"]
     # The index pieces feed several later steps: checkpoint them so that their
     # distance kernels run once and a lost executor costs a re-read.
     piv = reliable_checkpoint(pivots(train, keys, seed))
-    home_t = _against_pivots(piv, train.withColumnRenamed("id", "qid"), keys, "nearest", metric)
-    cells = reliable_checkpoint(home_t.select(
-        *keys, F.col("qid").alias("id"), F.col("pid").alias("cell"),
-        F.col("distance").alias("to_pivot"),
-    ))
-    ref = train.join(cells, [*keys, "id"]).select(*keys, "cell", "id", "features")
-    radius = cells.groupBy(*keys, "cell").agg(F.max("to_pivot").alias("radius"))
-    home_q = reliable_checkpoint(_against_pivots(piv, queries, keys, "nearest", metric).select(
-        *keys, "qid", F.col("pid").alias("cell")
-    ))
+    top = reliable_checkpoint(pivots(piv, keys, seed, salt="top"))
+    piv_top = _against_pivots(top, piv.withColumnRenamed("id", "qid"), keys, "nearest", metric)
+    piv_g = reliable_checkpoint(piv.join(
+        piv_top.select(*keys, F.col("qid").alias("id"), F.col("pid").alias("grp")),
+        [*keys, "id"],
+    ).select(*keys, "grp", "id", "features"))
+    cells = reliable_checkpoint(
+        _locate(top, piv_g, train.withColumnRenamed("id", "qid"), keys, metric)
+        .withColumnRenamed("qid", "id")
+    )
+    ref = train.join(cells.select(*keys, "id", "cell"), [*keys, "id"]).select(
+        *keys, "cell", "id", "features"
+    )
+    cell_radius = cells.groupBy(*keys, "grp", "cell").agg(F.max("to_pivot").alias("radius"))
+    grp_radius = cells.groupBy(*keys, "grp").agg(F.max("to_top").alias("radius"))
+    home_q = reliable_checkpoint(
+        _locate(top, piv_g, queries, keys, metric).select(*keys, "qid", "cell")
+    )
     q1 = queries.join(home_q, [*keys, "qid"]).select(*keys, "cell", "qid", "features")
     c1 = reliable_checkpoint(N.knn_candidates(ref, q1, cell_keys, k, metric).drop("cell"))
     r1 = N.rank_candidates(c1, keys, k)
@@ -162,8 +199,16 @@ def _indexed_candidates(
     qb = queries.join(kth, [*keys, "qid"], "left").select(
         *keys, "qid", "features", bound.alias("bound")
     )
-    piv_r = piv.join(radius.withColumnRenamed("cell", "id"), [*keys, "id"])
-    visit = _against_pivots(piv_r, qb, keys, "visit", metric).select(
+    # Groups that may hold a row below the bound, then cells of those groups.
+    top_r = top.join(grp_radius.withColumnRenamed("grp", "id"), [*keys, "id"])
+    groups = _against_pivots(top_r, qb, keys, "visit", metric).select(
+        *keys, "qid", F.col("pid").alias("grp")
+    )
+    qg = qb.join(groups, [*keys, "qid"]).select(*keys, "grp", "qid", "features", "bound")
+    piv_r = piv_g.join(
+        cell_radius.withColumnRenamed("cell", "id"), [*keys, "grp", "id"]
+    ).select(*keys, "grp", "id", "features", "radius")
+    visit = _against_pivots(piv_r, qg, [*keys, "grp"], "visit", metric).select(
         *keys, "qid", F.col("pid").alias("cell")
     ).join(home_q, [*keys, "qid", "cell"], "left_anti")
     q2 = queries.join(visit, [*keys, "qid"]).select(*keys, "cell", "qid", "features")
