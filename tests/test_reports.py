@@ -116,3 +116,12 @@ def test_merge_keeps_latest_and_is_order_free(spark):
     assert sorted(one) == sorted(two)
     got = {(r["set_id"], r["metric"]): (r["value"], r["request_id"]) for r in one}
     assert got == {(1, "F1"): (0.7, 11), (2, "ND"): (3.0, 5)}
+
+
+def test_request_messages_name_the_mode(spark):
+    req = spark.createDataFrame([(1, "ND"), (2, "nd"), (3, "DTP "), (4, "")],
+                                "request_id bigint, mode string")
+    got = {r["request_id"]: (r["valid"], r["message"]) for r in requests.request_messages(req).collect()}
+    assert got[1] == (True, None)
+    assert not got[2][0] and "'nd'" in got[2][1] and "ClassicMetrics" in got[2][1]
+    assert "'DTP '" in got[3][1] and "''" in got[4][1]

@@ -77,3 +77,10 @@ def test_keel_undeclared_nominal_fails_the_set(spark):
     assert K.encoded_lines(headers, lines).count() == 0
     val = K.keel_validation(headers, lines).first()
     assert not val["ok"] and val["n_unknown_nominal"] == 1
+
+
+def test_keel_bad_lines_name_the_fault(spark):
+    headers, lines = _keel(spark, ["red, 1, 1, one, yes, 1", "pink, 1, 1, one, yes, 1",
+                                   "red, 1, one, yes, 1"])
+    got = {r["line_no"] - len(HEADER): r["reason"] for r in K.bad_lines(headers, lines).collect()}
+    assert got == {1: "unknown_nominal", 2: "wrong_count"}
