@@ -305,6 +305,19 @@ def side_distances(
         *keys, F.col("id").alias("qid"), "features"
     )
     cands = knn_candidates(train, queries, keys, kmax, metric, ["full", "half"])
+    inf = F.lit(float("inf"))
+    if tuple(ks) == (1,):
+        # One neighbour per side: a plain minimum, no ranking window.
+        best = cands.groupBy(*keys, "qid").agg(
+            F.min(F.when(F.col("side") == "full", F.col("distance"))).alias("d_full"),
+            F.min(F.when(F.col("side") == "half", F.col("distance"))).alias("d_half"),
+        )
+        j = queries.select(*keys, "qid").join(best, [*keys, "qid"], "left")
+        return j.select(
+            *keys, "qid", F.lit(1).alias("k"),
+            F.coalesce(F.col("d_full"), inf).alias("dist_full"),
+            F.coalesce(F.col("d_half"), inf).alias("dist_half"),
+        )
     w = Window.partitionBy(*keys, "qid", "side").orderBy("distance")
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= kmax)
     kdf = tagged.sparkSession.createDataFrame([(int(x),) for x in ks], "k int")
@@ -317,7 +330,6 @@ def side_distances(
     )
     base = queries.select(*keys, "qid").crossJoin(kdf)
     j = base.join(agg, [*keys, "qid", "k"], "left")
-    inf = F.lit(float("inf"))
 
     def side(nc, ac):
         return F.when(F.coalesce(F.col(nc), F.lit(0)) < F.col("k"), inf).otherwise(F.col(ac))
