@@ -127,7 +127,10 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
         frame = frame.withColumns(step)
     frame = frame.withColumns(_ratios())
     frame = frame.withColumn("base_failed", broken(BASE_RULES))
-    frame = frame.withColumn("kept", ~F.col("base_failed") & ~broken(STYLE_RULES))
+    # The row number, always true here, keeps a filter on the verdict above the steps.  Moved
+    # below them, it would work out a text's measures anew for each of its words.
+    above = F.monotonically_increasing_id() >= 0
+    frame = frame.withColumn("kept", ~F.col("base_failed") & ~broken(STYLE_RULES) & above)
     return frame.select("doc", *[c for c in frame.columns if c != "doc" and not c.startswith("_")])
 
 

@@ -19,8 +19,8 @@ def test_stages_take_effect(spark, tmp_path):
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     names, counts, seen = docs.columns, [], {}
     for name, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, str(tmp_path))
-        seen[name] = docs
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = seen[name] = spark.read.parquet(f"{tmp_path}/{name}")
         counts.append(docs.count())
         assert name == "packing" or docs.columns == names
     assert counts[:3] == [32, 32, 30]
