@@ -2,7 +2,8 @@
 
 All of them come from two passes over the rows: the class statistics
 (``stats.class_feature_stats``) and one overlap pass with the bounds joined
-back.  F1, F2, T2, C1 and C2 are roll-ups of the statistics table; F3 and F4
+back.  The statistics are written once, so Spark sends the small bounds to the
+rows and leaves the rows where they are.  F1, F2, T2, C1 and C2 are roll-ups of the statistics table; F3 and F4
 come from the same overlap counts.  Undefined values are NULL:
 
 * F1: largest Fisher ratio over non-constant features, +Infinity when a
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelgauge.operators import overlap, stats
+from labelgauge.plans.lineage import saved
 
 MEASURES = ("F1", "F2", "F3", "F4", "T2", "C1", "C2")
 
@@ -34,7 +36,11 @@ def f1_from_summary(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def f1_one_class(cfs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """keys, label, f1 with only that class in the between-class numerator."""
+    """keys, label, f1 with only that class in the between-class numerator.
+
+    A feature without within-class scatter gives +Infinity, but 0 for a class
+    whose mean is the overall mean.
+    """
     keys = list(keys)
     w = Window.partitionBy(*keys, "feature")
     x = cfs.select(
@@ -48,8 +54,8 @@ def f1_one_class(cfs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     num = F.col("n") * dev * dev
     ratio = (
         F.when(F.col("fmin") == F.col("fmax"), F.lit(None).cast("double"))
-        .when(F.col("within_ss") == 0, F.lit(float("inf")))
-        .otherwise(F.try_divide(num, F.col("within_ss")))
+        .when((F.col("within_ss") == 0) & (num > 0), F.lit(float("inf")))
+        .otherwise(F.coalesce(F.try_divide(num, F.col("within_ss")), F.lit(0.0)))
     )
     return x.groupBy(*keys, "label").agg(F.coalesce(F.max(ratio), F.lit(0.0)).alias("f1"))
 
@@ -74,11 +80,16 @@ def f2_from_summary(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def balance_measures(cfs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """keys, n_rows, n_features, n_classes, t2, c1, c2."""
-    keys = list(keys)
-    per_class = cfs.groupBy(*keys, "label").agg(
-        F.first("n").alias("n_i"), F.count(F.lit(1)).alias("d")
+    """keys, n_rows, n_features, n_classes, t2, c1, c2, from the class statistics."""
+    return balance_of_classes(
+        cfs.groupBy(*keys, "label").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("d")), keys
     )
+
+
+def balance_of_classes(sizes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The same measures from one row per class: keys, label, its rows ``n`` and features ``d``."""
+    keys = list(keys)
+    per_class = sizes.withColumnRenamed("n", "n_i")
     totals = per_class.groupBy(*keys).agg(
         F.sum("n_i").alias("n_rows"),
         F.count(F.lit(1)).alias("n_classes"),
@@ -110,7 +121,7 @@ def classic_measures(
 ) -> DataFrame:
     """keys, n_rows, n_features, n_classes, f1, f2, log10_f2, f3, f4, t2, c1, c2."""
     keys = list(keys)
-    cfs = stats.class_feature_stats(df, keys)
+    cfs = saved(stats.class_feature_stats(df, keys), "class-statistics")
     summary = overlap.feature_summary(cfs, keys, zero_floor=zero_floor)
     bounds = overlap.bound_arrays(summary, keys)
     counts = overlap.overlap_counts(df, bounds, keys)

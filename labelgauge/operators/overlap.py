@@ -197,7 +197,6 @@ def greedy_feature_order(
     df: DataFrame,
     bounds: DataFrame,
     keys: Sequence[str] = (),
-    max_rounds: int | None = None,
     local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """keys, step, feature, n_remaining, efficiency: greedy choice of separating features.
@@ -222,7 +221,7 @@ def greedy_feature_order(
     if not keys:
         one = df.withColumn("_one", F.lit(0))
         b = bounds.withColumn("_one", F.lit(0))
-        out = greedy_feature_order(one, b, ["_one"], max_rounds, local_limit)
+        out = greedy_feature_order(one, b, ["_one"], local_limit)
         return out.drop("_one")
     masks = (
         inside_mask(df, bounds, keys)
@@ -242,23 +241,20 @@ def greedy_feature_order(
         + [T.StructField("step", T.IntegerType()), T.StructField("feature", T.IntegerType()),
            T.StructField("n_remaining", T.LongType()), T.StructField("n_total", T.LongType())]
     )
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
+    while True:
         sizes = state.groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
         small = F.broadcast(sizes.filter(F.col("m") <= local_limit).select(*keys))
-        if max_rounds is None:
-            local = state.join(small, keys, "left_semi").select(
-                *[F.col(k).alias(renamed[k]) for k in keys], "inside", "cnt", "n_total", "d", "used"
-            )
-            finished = local.groupBy(*renamed.values()).applyInPandas(_finish_greedy, local_schema)
-            results.append(finished.select(
-                *[F.col(renamed[k]).alias(k) for k in keys], "step", "feature", "n_remaining",
-                "n_total",
-            ))
-            state = state.join(small, keys, "left_anti")
-            if not state.take(1):
-                break
-        rounds += 1
+        local = state.join(small, keys, "left_semi").select(
+            *[F.col(k).alias(renamed[k]) for k in keys], "inside", "cnt", "n_total", "d", "used"
+        )
+        finished = local.groupBy(*renamed.values()).applyInPandas(_finish_greedy, local_schema)
+        results.append(finished.select(
+            *[F.col(renamed[k]).alias(k) for k in keys], "step", "feature", "n_remaining",
+            "n_total",
+        ))
+        state = state.join(small, keys, "left_anti")
+        if not state.take(1):
+            break
         ex = state.select(
             *keys, "n_total", "d", "used", "cnt",
             F.posexplode("inside").alias("feature", "flag"),

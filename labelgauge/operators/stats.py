@@ -44,10 +44,24 @@ def feature_stats(cfs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def class_sizes(df: DataFrame, keys: Sequence[str] = (), width: str | None = None) -> DataFrame:
+    """keys, label, its rows ``n`` and features ``d``, by a plain count.
+
+    ``width`` names a column that holds the number of features, for frames without vectors.
+    """
+    d = F.max(F.size("features") if width is None else F.col(width)).cast("bigint").alias("d")
+    return df.groupBy(*keys, "label").agg(F.count(F.lit(1)).alias("n"), d)
+
+
 def class_counts(cfs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """keys, label, n, proportion, from the class statistics of feature 0."""
     keys = list(keys)
-    per_class = cfs.filter(F.col("feature") == 0).select(*keys, "label", "n")
+    return class_shares(cfs.filter(F.col("feature") == 0).select(*keys, "label", "n"), keys)
+
+
+def class_shares(per_class: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Adds ``proportion``: a class's rows ``n`` over those of its dataset."""
+    keys = list(keys)
     total = F.sum("n").over(Window.partitionBy(*keys)) if keys else F.sum("n").over(
         Window.partitionBy()
     )

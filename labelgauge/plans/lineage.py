@@ -41,6 +41,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the checkpoint root and read back.
+
+    For small results that several branches of a job use: they are computed
+    once, and Spark knows their true size when it chooses a join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for job outputs."""
     root = checkpoint_root(spark).rstrip("/")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelgauge.operators import measures, overlap, stats
+from labelgauge.plans.lineage import saved
 from labelgauge.sources import points as P
 from labelgauge.sources.tables import read_table
 
@@ -30,6 +31,15 @@ def labelled_points(spark: SparkSession, base: str, with_time: bool = False) ->
     )
 
 
+def labelled_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Usable points without their vectors: point_id, set_id, label, n_features."""
+    return P.usable_ids(*_raw(spark, base))
+
+
+def _class_sizes(spark: SparkSession, base: str) -> DataFrame:
+    return stats.class_sizes(labelled_ids(spark, base), KEYS, width="n_features")
+
+
 def _cfs(spark: SparkSession, base: str) -> DataFrame:
     return stats.class_feature_stats(labelled_points(spark, base), KEYS)
 
@@ -51,15 +61,16 @@ def index_point_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def dataset_shape(spark: SparkSession, base: str) -> DataFrame:
     """Per set: usable rows, declared features, distinct classes."""
-    pts, ds = _raw(spark, base)
-    shape = stats.dataset_shape(_cfs(spark, base), KEYS).drop("n_features")
-    decl = P.frame_catalog(ds).select("set_id", F.col("n_features").cast("bigint"))
-    return shape.join(decl, "set_id").select("set_id", "n_rows", "n_features", "n_classes")
+    return _class_sizes(spark, base).groupBy("set_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.max("d").alias("n_features"),
+        F.count(F.lit(1)).alias("n_classes"),
+    )
 
 
 def class_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per set and class: usable rows and their share."""
-    return stats.class_counts(_cfs(spark, base), KEYS).select(
+    return stats.class_shares(_class_sizes(spark, base), KEYS).select(
         "set_id", "label", "n", "proportion"
     )
 
@@ -95,27 +106,27 @@ def fisher_ratios(spark: SparkSession, base: str) -> DataFrame:
 
 def _counts(spark: SparkSession, base: str, zero_floor: bool = False):
     df = labelled_points(spark, base)
-    summary = overlap.feature_summary(stats.class_feature_stats(df, KEYS), KEYS, zero_floor)
-    bounds = overlap.bound_arrays(summary, KEYS)
-    return df, summary, bounds
+    cfs = saved(stats.class_feature_stats(df, KEYS), "class-statistics")
+    summary = overlap.feature_summary(cfs, KEYS, zero_floor)
+    return df, cfs, summary, overlap.bound_arrays(summary, KEYS)
 
 
 def feature_efficiency(spark: SparkSession, base: str) -> DataFrame:
     """Per set and feature: rows inside the overlap interval and the share outside."""
-    df, _, bounds = _counts(spark, base)
+    df, _, _, bounds = _counts(spark, base)
     return overlap.feature_efficiency(overlap.overlap_counts(df, bounds, KEYS), KEYS)
 
 
 def greedy_feature_order(spark: SparkSession, base: str) -> DataFrame:
     """Per set: features in the greedy order that best separates rows."""
-    df, _, bounds = _counts(spark, base)
+    df, _, _, bounds = _counts(spark, base)
     return overlap.greedy_feature_order(df.select("set_id", "features"), bounds, KEYS)
 
 
 def feature_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per set and feature: range, overlap, Fisher ratio and efficiency, ranked."""
-    df, summary, bounds = _counts(spark, base)
-    fst = stats.feature_stats(stats.class_feature_stats(df, KEYS), KEYS)
+    df, cfs, summary, bounds = _counts(spark, base)
+    fst = stats.feature_stats(cfs, KEYS)
     eff = overlap.feature_efficiency(overlap.overlap_counts(df, bounds, KEYS), KEYS)
     prof = (
         fst.join(summary.select("set_id", "feature", "lo", "hi", "ratio"), ["set_id", "feature"])
@@ -147,7 +158,7 @@ def f2_overlap_volume(spark: SparkSession, base: str) -> DataFrame:
 
 def f3_max_feature_efficiency(spark: SparkSession, base: str) -> DataFrame:
     """Per set: F3, the best single-feature efficiency."""
-    df, _, bounds = _counts(spark, base)
+    df, _, _, bounds = _counts(spark, base)
     return overlap.efficiency_measures(overlap.overlap_counts(df, bounds, KEYS), KEYS).select(
         "set_id", "f3"
     )
@@ -155,7 +166,7 @@ def f3_max_feature_efficiency(spark: SparkSession, base: str) -> DataFrame:
 
 def f4_collective_efficiency(spark: SparkSession, base: str) -> DataFrame:
     """Per set: F4, the share of rows outside the overlap on some feature."""
-    df, _, bounds = _counts(spark, base)
+    df, _, _, bounds = _counts(spark, base)
     return overlap.efficiency_measures(overlap.overlap_counts(df, bounds, KEYS), KEYS).select(
         "set_id", "f4"
     )
@@ -163,19 +174,19 @@ def f4_collective_efficiency(spark: SparkSession, base: str) -> DataFrame:
 
 def t2_points_per_dimension(spark: SparkSession, base: str) -> DataFrame:
     """Per set: T2, usable rows per feature."""
-    return measures.balance_measures(_cfs(spark, base), KEYS).select("set_id", "n_rows", "t2")
+    return measures.balance_of_classes(_class_sizes(spark, base), KEYS).select("set_id", "n_rows", "t2")
 
 
 def c1_class_entropy(spark: SparkSession, base: str) -> DataFrame:
     """Per set: C1, the normalised class entropy."""
-    return measures.balance_measures(_cfs(spark, base), KEYS).select(
+    return measures.balance_of_classes(_class_sizes(spark, base), KEYS).select(
         "set_id", "n_classes", "c1"
     )
 
 
 def c2_imbalance_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Per set: C2, the multi-class imbalance ratio."""
-    return measures.balance_measures(_cfs(spark, base), KEYS).select(
+    return measures.balance_of_classes(_class_sizes(spark, base), KEYS).select(
         "set_id", "n_classes", "c2"
     )
 
@@ -194,13 +205,13 @@ def zero_floor_measures(spark: SparkSession, base: str) -> DataFrame:
 
 def overlap_filter(spark: SparkSession, base: str) -> DataFrame:
     """Usable points strictly inside every feature's overlap interval."""
-    df, _, bounds = _counts(spark, base)
+    df, _, _, bounds = _counts(spark, base)
     return overlap.overlap_filter(df, bounds, KEYS).select("point_id", "set_id")
 
 
 def overlap_rows_by_class(spark: SparkSession, base: str) -> DataFrame:
     """Per set and class: points inside the overlap region on every feature."""
-    df, _, bounds = _counts(spark, base)
+    df, _, _, bounds = _counts(spark, base)
     return overlap.overlap_rows_by_class(df, bounds, KEYS).select(
         "set_id", "label", "n", "n_inside", "share"
     )

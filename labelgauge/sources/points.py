@@ -32,6 +32,22 @@ def frame_catalog(datasets: DataFrame) -> DataFrame:
 POINT_KEYS = ("point_id", "set_id", "features", "label")
 
 
+def _usable_rows(points: DataFrame, datasets: DataFrame) -> DataFrame:
+    cat = frame_catalog(datasets).select("set_id", "n_features")
+    return points.join(cat, "set_id").filter(
+        F.col("label").isNotNull() & is_clean_vector("features", F.col("n_features"))
+    )
+
+
+def usable_ids(points: DataFrame, datasets: DataFrame) -> DataFrame:
+    """One row per usable point without its vector: point_id, set_id, label, n_features.
+
+    For jobs that count or tag points: vectors are checked where they are read
+    and never shuffled.
+    """
+    return _usable_rows(points, datasets).select("point_id", "set_id", "label", "n_features").distinct()
+
+
 def usable_points(
     points: DataFrame, datasets: DataFrame, extra: tuple[str, ...] = ("observed_at", "loaded_at")
 ) -> DataFrame:
@@ -46,25 +62,21 @@ def usable_points(
     columns: a hash aggregate that folds copies map-side, and one whose
     shuffle every consumer of the same plan shares.
     """
-    cat = frame_catalog(datasets).select("set_id", "n_features")
-    rows = points.join(cat, "set_id").filter(
-        F.col("label").isNotNull() & is_clean_vector("features", F.col("n_features"))
-    )
-    return rows.select(*POINT_KEYS, *extra).distinct()
+    return _usable_rows(points, datasets).select(*POINT_KEYS, *extra).distinct()
 
 
 def point_flags(points: DataFrame, datasets: DataFrame) -> DataFrame:
     """One row per distinct point_id with its copy count and failure flags.
 
-    Copies are identical in every column, so grouping by the columns the
-    flags need is grouping by point_id, as a hash aggregate.
+    The flags are worked out for every row as it is read.  Copies are identical
+    in every column, so grouping by id and flags is grouping by point_id, as a
+    hash aggregate that shuffles no vector.
     """
     cat = frame_catalog(datasets).select("set_id", "n_features")
-    per_point = points.groupBy("point_id", "set_id", "features", "label", "loaded_at").agg(
-        F.count(F.lit(1)).alias("copies")
+    flagged = points.join(cat, "set_id", "left").select(
+        "point_id", "set_id", "loaded_at", *flag_columns()
     )
-    p = per_point.join(cat, "set_id", "left")
-    return p.select("point_id", "set_id", "copies", "loaded_at", *flag_columns())
+    return flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def flag_columns() -> list:
@@ -143,7 +155,7 @@ def index_point_labels(points: DataFrame, datasets: DataFrame) -> DataFrame:
     code point order.  The ranking runs on the distinct (set, label) table,
     which is class-sized, never on the points themselves.
     """
-    pts = usable_points(points, datasets, ()).select("point_id", "set_id", "label")
+    pts = usable_ids(points, datasets).select("point_id", "set_id", "label")
     return pts.join(label_index_table(pts, datasets), ["set_id", "label"]).select(
         "point_id", "set_id", "label", "label_index"
     )

@@ -108,14 +108,40 @@ def test_greedy_order_removes_rows_step_by_step(spark):
     assert order[0]["n_remaining"] == min(r["n_overlap"] for r in eff.collect())
 
 
-def test_greedy_local_and_distributed_rounds_agree(spark):
+def _plain_greedy(rows):
+    """step, feature, n_remaining by the rule itself: always the feature with fewest rows inside."""
+    classes = {}
+    for f, label in rows:
+        classes.setdefault(label, []).append(f)
+    d = len(rows[0][0])
+    lo = [max(min(f[j] for f in c) for c in classes.values()) for j in range(d)]
+    hi = [min(max(f[j] for f in c) for c in classes.values()) for j in range(d)]
+    left, free, out = [f for f, _ in rows], list(range(d)), []
+    while left and free:
+        inside = {j: [f for f in left if lo[j] < f[j] < hi[j]] for j in free}
+        best = min(free, key=lambda j: (len(inside[j]), j))
+        left = inside[best]
+        free.remove(best)
+        out.append((len(out) + 1, best, len(left)))
+    return out
+
+
+def test_greedy_order_matches_plain_statement(spark):
     rnd = random.Random(9)
-    rows = [(s, [rnd.gauss(i % 3, 1.5) for _ in range(6)], str(i % 3))
-            for s in (1, 2) for i in range(150)]
-    df = _frame(spark, rows)
+    sets = {s: [([rnd.gauss(i % 3, s) for _ in range(6)], str(i % 3)) for i in range(150)] for s in (1, 2, 9)}
+    df = _frame(spark, [(s, f, label) for s, rows in sets.items() for f, label in rows])
     cfs = stats.class_feature_stats(df, ["set_id"])
     bounds = overlap.bound_arrays(overlap.feature_summary(cfs, ["set_id"]), ["set_id"])
-    local = overlap.greedy_feature_order(df, bounds, ["set_id"]).collect()
-    spread = overlap.greedy_feature_order(df, bounds, ["set_id"], local_limit=0).collect()
-    assert sorted(local) == sorted(spread)
-    assert len(local) > 2
+    for limit in (overlap.LOCAL_LIMIT, 0):
+        got = overlap.greedy_feature_order(df, bounds, ["set_id"], local_limit=limit).collect()
+        for s, rows in sets.items():
+            mine = sorted((r["step"], r["feature"], r["n_remaining"]) for r in got if r["set_id"] == s)
+            assert mine == _plain_greedy(rows)
+
+
+def test_one_class_numerator_is_zero_for_a_class_at_the_overall_mean(spark):
+    """Three equal classes and a feature equal to the class index: no scatter within classes."""
+    rows = [(1, [float(i % 3)], "abc"[i % 3]) for i in range(30)]
+    cfs = stats.class_feature_stats(_frame(spark, rows), ["set_id"])
+    got = {r["label"]: r["f1"] for r in measures.f1_one_class(cfs, ["set_id"]).collect()}
+    assert got == {"a": math.inf, "b": 0.0, "c": math.inf}
