@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from labelgauge.functions.text import double_text
 from labelgauge.operators import measures, neighbors, sampling
 from labelgauge.sources import keel as K
-from labelgauge.plans.lineage import reliable_checkpoint
+from labelgauge.plans.lineage import reliable_checkpoint, saved, scratch_path
 from labelgauge.sources.tables import read_table
 
 
@@ -26,9 +26,9 @@ def keel_validation(spark: SparkSession, base: str) -> DataFrame:
     return K.keel_validation(*_raw(spark, base))
 
 
-def keel_bad_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Quarantine of KEEL data lines that cannot be encoded, with the reason."""
-    return K.bad_lines(*_raw(spark, base))
+def keel_bad_lines(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """KEEL data lines that cannot be encoded, with the reason, written to the quarantine ``table``."""
+    return saved(K.bad_lines(*_raw(spark, base)), "bad-keel-lines", table)
 
 
 def read_keel(spark: SparkSession, base: str) -> DataFrame:
@@ -104,13 +104,21 @@ def keel_to_vectors(spark: SparkSession, base: str) -> DataFrame:
     return K.to_vectors(K.encoded_lines(*_raw(spark, base)))
 
 
-def keel_to_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Each readable KEEL set as headerless numeric CSV lines."""
-    vec = keel_to_vectors(spark, base)
-    return vec.select(
+def keel_to_csv(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Each readable KEEL set as headerless numeric CSV lines.
+
+    They are also written as text, to ``<folder>/set_id=<set>``: the files of a
+    set in name order hold its lines in order.
+    """
+    lines = saved(keel_to_vectors(spark, base).select(
         "set_id", "line_no",
         F.array_join(F.transform("vector", double_text), ",").alias("line"),
+    ), "keel-csv-lines")
+    ordered = lines.repartitionByRange("set_id", "line_no").sortWithinPartitions("set_id", "line_no")
+    ordered.select("set_id", "line").write.partitionBy("set_id").text(
+        folder or scratch_path(spark, "keel-csv")
     )
+    return lines
 
 
 def keel_frame(spark: SparkSession, base: str) -> DataFrame:
@@ -123,9 +131,6 @@ def keel_frame(spark: SparkSession, base: str) -> DataFrame:
     return reliable_checkpoint(keel_to_labeled(spark, base).withColumnRenamed("line_no", "id"))
 
 
-
-
-
 def keel_classic_measures(spark: SparkSession, base: str) -> DataFrame:
     """Per KEEL set: the seven classic measures of its encoded rows."""
     m = measures.classic_measures(keel_frame(spark, base), ["set_id"])

@@ -9,11 +9,15 @@ temporary folder; a cluster session must configure it.
 
 from __future__ import annotations
 
+import logging
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+log = logging.getLogger(__name__)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,17 +45,30 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the checkpoint root and read back.
+def saved(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``df`` written as a table, by default a new one under the checkpoint root, and read back.
 
     For small results that several branches of a job use: they are computed
     once, and Spark knows their true size when it chooses a join.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = path or scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def without_failing_sets(checked: DataFrame, failing: F.Column) -> DataFrame:
+    """Lines of datasets that have no ``failing`` line; each failing dataset is logged with its first.
+
+    ``checked`` has set_id, line_no and error.  The failing datasets are saved
+    first: there are few, so Spark sends them to the lines and moves no line.
+    """
+    first = F.min(F.struct("line_no", "error")).alias("first")
+    failed = saved(checked.filter(failing).groupBy("set_id").agg(first), "failing-sets")
+    for r in failed.orderBy("set_id").collect():
+        log.warning("dataset %s: line %s: %s", r["set_id"], r["first"]["line_no"], r["first"]["error"])
+    return checked.join(failed.select("set_id"), "set_id", "left_anti")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for job outputs."""
     root = checkpoint_root(spark).rstrip("/")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelgauge.operators import measures, overlap, stats
+from labelgauge.operators import measures, overlap, redundancy, stats
 from labelgauge.plans.lineage import saved
 from labelgauge.sources import points as P
 from labelgauge.sources.tables import read_table
@@ -49,9 +49,9 @@ def validate_points(spark: SparkSession, base: str) -> DataFrame:
     return P.validate_points(*_raw(spark, base))
 
 
-def rejected_points(spark: SparkSession, base: str) -> DataFrame:
-    """Every unusable point with the first reason it fails."""
-    return P.rejected_points(*_raw(spark, base))
+def rejected_points(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Every unusable point with the first reason it fails, written to the quarantine ``table``."""
+    return saved(P.rejected_points(*_raw(spark, base)), "rejected-points", table)
 
 
 def index_point_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -230,3 +230,14 @@ def measures_by_month(spark: SparkSession, base: str) -> DataFrame:
     return measures.classic_measures(df, keys).select(
         *keys, "n_rows", "f1", "f2", "f3", "f4", "t2", "c1", "c2"
     )
+
+
+def class_pair_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Per set and two of its classes: F2 and F3 of just those two."""
+    df, cfs, _, _ = _counts(spark, base)
+    return redundancy.class_pair_overlap(df, cfs, KEYS)
+
+
+def repeated_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Per set: points that repeat another's vector, and those that disagree on its class."""
+    return redundancy.repeated_vectors(labelled_points(spark, base), KEYS)

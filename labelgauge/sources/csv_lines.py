@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelgauge.plans.lineage import reliable_checkpoint, without_failing_sets
+
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SPACE = r"^[\s]+|[\s]+$"
 
@@ -87,10 +89,12 @@ def csv_failures(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def labelled_rows(
     lines: DataFrame, catalog: DataFrame, parsed: DataFrame | None = None
 ) -> DataFrame:
-    """set_id, line_no, features (array<double>), label (double) of good datasets only."""
+    """set_id, line_no, features (array<double>), label (double) of good datasets only.
+
+    Each failing dataset is logged with its first bad line.
+    """
     parsed = parsed if parsed is not None else parsed_lines(lines, catalog)
-    bad_sets = parsed.filter(~F.col("good")).select("set_id").distinct()
-    good = parsed.join(bad_sets, "set_id", "left_anti")
+    good = without_failing_sets(parsed, ~F.col("good"))
     nums = F.transform("fields", lambda x: x.try_cast("double"))
     return good.select(
         "set_id",
@@ -107,8 +111,6 @@ def read_csv_files(spark: SparkSession, path: str, set_id: int = 0) -> DataFrame
     order within each input split; the frame is checkpointed so the numbers,
     which also seed the sampling hash, hold if a task is re-run.
     """
-    from labelgauge.plans.lineage import reliable_checkpoint
-
     raw = spark.read.text(path)
     numbered = raw.select(
         F.lit(set_id).cast("bigint").alias("set_id"),

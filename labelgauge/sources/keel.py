@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelgauge.plans.lineage import without_failing_sets
 from labelgauge.sources.csv_lines import NUMBER, SPACE
 
 KEYWORD = r"^@([A-Za-z]+)"
@@ -231,12 +232,7 @@ def bad_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _good_sets_only(c: DataFrame, errors: tuple[str, ...]) -> DataFrame:
-    failing = c.filter(F.col("error").isin(*errors)).select("set_id").distinct()
-    return c.join(failing, "set_id", "left_anti")
-
-
-STRUCTURAL = ("wrong_count",)
+STRUCTURAL = ("wrong_count", "bad_number")
 ENCODING = ("wrong_count", "unknown_nominal", "bad_number")
 
 
@@ -249,7 +245,7 @@ def encoded_lines(
     parsed number of numeric fields; ``scaled`` the range-scaled number.
     """
     c = checked if checked is not None else checked_lines(headers, lines)
-    c = _good_sets_only(c, errors)
+    c = without_failing_sets(c, F.col("error").isin(*errors))
     number = F.transform(
         "fields",
         lambda x, i: F.when(kind(i).isin("integer", "real") & (x != "?"), x.try_cast("double")),
