@@ -18,10 +18,10 @@ from __future__ import annotations
 
 import functools
 import os
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -73,11 +73,13 @@ class WordTokenizer:
                 self._known[word] = self._older[word]
             else:
                 new.append(word)
-        encoded = self._tokenizer.encode_batch_fast(
-            [word.decode() for word in new], add_special_tokens=False
-        )
-        for word, found in zip(new, encoded):
-            self._known[word] = array("I", found.ids).tobytes()
+        text = [word.decode() for word in new]
+        found = self._tokenizer.encode(" ".join(text), add_special_tokens=False)
+        starts = np.cumsum([0] + [len(word) + 1 for word in text])
+        borders = np.searchsorted([start for start, _ in found.offsets], starts)
+        ids = np.array(found.ids, "<u4")
+        for word, first, last in zip(new, borders, borders[1:]):
+            self._known[word] = ids[first:last].tobytes()
 
     def ids(self, text: bytes) -> bytes:
         """Ids of a text that was among those last learnt."""
