@@ -55,19 +55,6 @@ def _distances(q: np.ndarray, t: np.ndarray, metric: str) -> np.ndarray:
     return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
 
 
-def _first_of_ties(
-    query: np.ndarray, distance: np.ndarray, place: np.ndarray, k: int
-) -> np.ndarray:
-    """Indices of each query's first ``k`` candidates: by distance, in ties by ``place``."""
-    order = np.lexsort((distance, query))
-    q, d = query[order], distance[order]
-    new = np.ones(q.size, dtype=bool)
-    new[1:] = (q[1:] != q[:-1]) | (d[1:] > d[:-1] * (1.0 + TIE_TOLERANCE))
-    order = order[np.lexsort((place[order], np.cumsum(new)))]
-    rank = np.arange(q.size) - np.searchsorted(q, query[order])
-    return order[rank < k]
-
-
 def _make_kernel(keys, sides, k, metric, out_schema, skip_identical=True):
     names = [f.name for f in out_schema.fields]
     arrow_schema = pa.schema(
@@ -81,7 +68,6 @@ def _make_kernel(keys, sides, k, metric, out_schema, skip_identical=True):
         tmat = _matrix(left.column("features"), nt)
         qmat = _matrix(right.column("features"), nq)
         tid = left.column("id").to_numpy()
-        id_place = np.unique(tid, return_inverse=True)[1]
         qid = right.column("qid").to_numpy()
         masks = [left.column(s).to_numpy(zero_copy_only=False).astype(bool) for s in sides]
         d = max(tmat.shape[1], 1)
@@ -101,8 +87,6 @@ def _make_kernel(keys, sides, k, metric, out_schema, skip_identical=True):
                 thr = kth * (1.0 + CANDIDATE_MARGIN)
                 sel = (ds <= thr[:, None]) & np.isfinite(ds)
                 r, c = np.nonzero(sel)
-                first = _first_of_ties(r, ds[r, c], id_place[c], k)
-                r, c = r[first], c[first]
                 out_q.append(qid[start + r])
                 out_side.append(np.full(r.size, si, dtype=np.int32))
                 out_n.append(tid[c])

@@ -107,20 +107,3 @@ def test_density_by_k_shares_one_pass(spark):
     assert close(one["nd"], k1["nd"])
     k3 = per_k.filter(F.col("k") == 3).first()
     assert k3["dist_full"] >= k1["dist_full"]
-
-
-def test_ties_give_k_candidates_per_cell_and_the_lowest_ids(spark):
-    rnd = random.Random(12)
-    train = [(i, [float(rnd.randint(0, 2)), float(rnd.randint(0, 2))]) for i in rnd.sample(range(5000), 400)]
-    queries = [(10_000 + j, [float(j % 3), float(j // 3)]) for j in range(9)]
-    t, q = _frames(spark, train, queries, sets=(1,))
-    cands = neighbors.knn_candidates(t, q, ["set_id"], 3, "euclidean", train_block=64, query_block=4)
-    blocks = math.ceil(len(train) / 64)
-    counts = cands.groupBy("qid", "side").count().collect()
-    assert len(counts) == 9 and all(r["count"] <= 3 * blocks for r in counts)
-    got = {}
-    for r in neighbors.rank_candidates(cands, ["set_id"], 3).collect():
-        got.setdefault(r["qid"], {})[r["rank"]] = r["nid"]
-    for qid, f in queries:
-        order = sorted((euclid(f, v), i) for i, v in train if v != f)
-        assert [got[qid][k] for k in (1, 2, 3)] == [i for _, i in order[:3]]
