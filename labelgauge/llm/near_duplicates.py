@@ -6,7 +6,14 @@ with a probability equal to their weighted Jaccard similarity.  Samples are
 grouped into bands; documents that agree on a whole band share a bucket.  Each
 bucket compares its members with the one that shares most buckets, which in a
 family of copies is the original, and with the one of least id; so buckets of
-any size give two comparisons per member.  Every compared pair is verified by
+any size give two comparisons per member.  Pages of one template crowd into
+buckets whose heads they do not resemble enough.  Members of buckets that end
+up with more than one class are therefore searched again by single shingles:
+of all documents that hold a shingle, those next to each other in order of id
+are compared if they share a bucket.  A copy meets its original at any shingle
+that only the two hold, and a template's shingles give all its pages the same
+neighbours; so the pairs grow with the text and not with the square of a family.
+Every compared pair is verified by
 the weighted similarity of its whole texts; a pair that misses the threshold by
 its weights alone passes if its plain Jaccard similarity reaches it.  Classes
 are what verified links connect.
@@ -28,6 +35,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +44,7 @@ from pyspark.sql import functions as F
 from labelgauge.llm.components import classes
 from labelgauge.llm.text import id_and_text
 from labelgauge.llm.words import mix, word_hashes
-from labelgauge.plans.lineage import reliable_checkpoint
+from labelgauge.plans.lineage import reliable_checkpoint, saved
 from labelgauge.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -46,6 +54,8 @@ SAMPLES_PER_BAND = 5
 #: Counters of document frequency, and how much a rare shingle outweighs an omnipresent one.
 FREQUENCY_BITS = 18
 DAMPING = 0.1
+#: Shingles of a document, those of least hash, by which it is searched again.
+INDEXED = 512
 #: Bytes of text handled together.
 BLOCK_BYTES = 1 << 20
 
@@ -191,13 +201,17 @@ def _samples(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     return docs.mapInArrow(sample, "doc_id long, digest binary, keys array<long>")
 
 
-def _candidates(originals: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b``: each member of a bucket with its busiest member and with its first."""
+def _buckets(originals: DataFrame) -> DataFrame:
+    """``band``, ``key``, ``id`` and ``size`` for the members of every bucket of two or more."""
     members = originals.select(
         F.col("doc_id").alias("id"), F.posexplode("keys").alias("band", "key")
     )
     crowds = members.groupBy("band", "key").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = reliable_checkpoint(members.join(crowds, ["band", "key"]))
+    return reliable_checkpoint(members.join(crowds, ["band", "key"]))
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b``: each member of a bucket with its busiest member and with its first."""
     busy = shared.groupBy("id").agg(F.sum("size").alias("company"))
     ranked = shared.join(busy, "id")
     heads = ranked.groupBy("band", "key").agg(
@@ -211,6 +225,53 @@ def _candidates(originals: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _unsettled(shared: DataFrame, linked: DataFrame) -> DataFrame:
+    """``doc_id`` of the members of buckets that hold several classes and pairs not yet compared."""
+    classed = shared.filter("size > 2").join(linked, "id", "left").select(
+        "band", "key", "id", F.coalesce("class_id", "id").alias("class_id")
+    )
+    mixed = classed.groupBy("band", "key").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"))
+    mixed = mixed.filter("least <> most").select("band", "key")
+    return classed.join(mixed, ["band", "key"]).select(F.col("id").alias("doc_id")).distinct()
+
+
+def _neighbours(docs: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that follow each other, by id, among the documents that hold a shingle."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                owner, shingle, _ = shingles(block.column("text"))
+                least = np.arange(len(owner)) - np.searchsorted(owner, owner) < INDEXED
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingle[least].view(np.int64)), block.column("doc_id").take(pa.array(owner[least]))],
+                    names=["shingle", "id"],
+                )
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle, id = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            shingle = np.append(shingle[-1:], batch.column("shingle").to_numpy())
+            id = np.append(id[-1:], batch.column("id").to_numpy())
+            next_to = (shingle[1:] == shingle[:-1]) & (id[1:] != id[:-1])
+            pairs = pd.DataFrame({"a": id[1:][next_to], "b": id[:-1][next_to]}).drop_duplicates()
+            yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
+
+    # Ranges over both columns spread a shingle that very many documents hold over several tasks.
+    held = docs.mapInArrow(index, "shingle long, id long").repartitionByRange("shingle", "id")
+    return held.sortWithinPartitions("shingle", "id").mapInArrow(follow, "a long, b long").distinct()
+
+
+def _left_out(docs: DataFrame, originals: DataFrame, compared: DataFrame) -> DataFrame:
+    """Neighbours among ``docs`` that share a bucket and were not ``compared``."""
+    keys = originals.join(docs.select("doc_id").distinct(), "doc_id").select("doc_id", "keys")
+    one = keys.select(F.col("doc_id").alias("a"), F.col("keys").alias("one"))
+    other = keys.select(F.col("doc_id").alias("b"), F.col("keys").alias("other"))
+    pairs = _neighbours(docs).join(one, "a").join(other, "b")
+    pairs = pairs.filter(F.exists(F.zip_with("one", "other", lambda x, y: x == y), lambda same: same))
+    return pairs.select("a", "b").join(compared, ["a", "b"], "left_anti").distinct()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
 
@@ -235,8 +296,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     samples = reliable_checkpoint(_samples(named, idf))
     originals = samples.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
     originals = originals.filter("doc_id IS NOT NULL")
-    links = _verified(_candidates(originals), named, idf)
-    linked = classes(links)
+    shared = _buckets(originals)
+    compared = reliable_checkpoint(_candidates(shared))
+    linked = classes(_verified(compared, named, idf))
+    again = saved(named.join(_unsettled(shared, linked), "doc_id"), "unsettled-texts")
+    more = _verified(_left_out(again, originals, compared), again, idf)
+    linked = classes(linked.select(F.col("id").alias("a"), F.col("class_id").alias("b")).unionByName(more))
     least = originals.join(linked, originals["doc_id"] == linked["id"], "left").select(
         "digest", F.coalesce("class_id", "doc_id").alias("class_id")
     )

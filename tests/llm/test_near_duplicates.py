@@ -95,6 +95,25 @@ def test_samples_agree_as_often_as_weights_overlap():
     assert abs((a == b).mean() - (weighted**near_duplicates.SAMPLES_PER_BAND).mean()) < 0.03
 
 
+def test_copies_within_a_family_of_pages_of_one_template(spark):
+    rng = random.Random(4)
+    text = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+    template, pages = text(300), []
+    for _ in range(200):
+        own = text(52)
+        pages += [template + own, template + own[:26] + text(26)]
+    pages += [template + text(52) for _ in range(600)]
+    order = rng.sample(range(len(pages)), len(pages))
+    sets = [shingles(" ".join(p)) for p in pages]
+    alike = lambda i, j: len(sets[i] & sets[j]) / len(sets[i] | sets[j])
+    assert alike(0, 1) > 0.8 > 0.75 > alike(0, 2)
+
+    docs = spark.createDataFrame([(order[i], " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert sum(got[order[i]] != got[order[i + 1]] for i in range(0, 400, 2)) <= 2
+    assert len(set(got.values())) >= 800
+
+
 def test_rows_without_id_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b"), (5, "a b"), (6, "z")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.class_id or 0) for r in near_duplicates.duplicate_classes(docs).collect())
