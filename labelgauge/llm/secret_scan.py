@@ -42,7 +42,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_MAY_HOLD = r"(?i)passw|secret|token|api_?key|AKIA|[0-9a-f]{24}|[a-z0-9+/_=-]{15}[0-9]|[0-9][a-z0-9+/_=-]{15}"
+_MAY_HOLD = r"(?i)passw|secret|token|api_?key|AKIA|[a-z0-9+/_=-]{16}"
 
 
 def by_rule(text: str) -> list[Span]:
@@ -61,6 +61,11 @@ def candidates(text: str) -> list[tuple[int, int]]:
     ]
 
 
+def may_hold(texts: pa.Array) -> pa.Array:
+    """Whether a text can hold a ruled span or a candidate."""
+    return pc.match_substring_regex(texts, _MAY_HOLD)
+
+
 def encode(text: str, start: int) -> np.ndarray:
     """Character codes around ``start``; 0 outside the text, 1 for all but ASCII."""
     part = text[max(0, start - BEFORE) : start + AFTER]
@@ -186,9 +191,6 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                     learned[i].append(Span("learned", start, end, False))
         return [merge(by_rule(text), more, KINDS) for text, more in zip(texts, learned)]
 
-    def may_hold(texts: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(texts, _MAY_HOLD)
-
     return find_spans(docs, may_hold, find)
 
 
