@@ -5,9 +5,8 @@ every further candidate, a run of at least sixteen key characters that mixes
 letters and digits, together with the text around it.  It is trained on up to
 ``LABELLED`` snippets of the corpus with the rules' findings as labels, and on
 key-like and harmless strings written into them.  Part of the findings is held
-back: its scores are calibrated by a logistic fit, and the threshold is the
-highest one that still finds the share ``RECALL`` of the secrets held back, but
-no lower than even odds.
+back: the threshold is the highest one that still finds the share ``RECALL`` of
+the secrets held back, and the precision it gives there is logged.
 
 Defined results: a NULL or empty text has no spans; rows without an id or with
 a repeated one are searched like any other.
@@ -15,6 +14,7 @@ a repeated one are searched like any other.
 
 from __future__ import annotations
 
+import logging
 import random
 import re
 import string
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from labelgauge.llm.spans import Span, count_of, find_spans, listed, merge, snippets
 from labelgauge.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 KINDS = ("assign", "access", "hex", "learned")
 LABELLED = 1500
 RECALL = 0.98
@@ -102,7 +104,7 @@ class Network(NamedTuple):
         return places, best, np.maximum(top, 0)
 
     def scores(self, codes: np.ndarray) -> np.ndarray:
-        """Log odds that each candidate is a secret, before calibration."""
+        """Log odds that each candidate is a secret."""
         return self._pooled(codes)[2] @ self.out[:-1] + self.out[-1]
 
     def step(self, codes: np.ndarray, labels: np.ndarray, rate: float) -> None:
@@ -119,14 +121,11 @@ class Network(NamedTuple):
         self.out[...] -= rate * np.append(pooled.T @ error, error.sum())
 
 
-def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve that fits the labels, by Newton's method."""
-    x, fit = np.stack([scores, np.ones(len(scores))], 1), np.array([1.0, 0.0])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
-        fit = fit - np.linalg.solve(curve, x.T @ (p - labels) + 1e-2 * (fit - [1.0, 0.0]))
-    return float(fit[0]), float(fit[1])
+def threshold_for(scores: np.ndarray, secret: np.ndarray) -> tuple[float, float]:
+    """The highest threshold below the scores of the share ``RECALL`` of secrets, and its precision."""
+    least = np.quantile(scores[secret], 1 - RECALL, method="lower")
+    threshold = float(np.nextafter(least, -np.inf))
+    return threshold, float(secret[scores > threshold].mean())
 
 
 def _example(rng: random.Random) -> tuple[str, int]:
@@ -147,7 +146,7 @@ def _example(rng: random.Random) -> tuple[str, int]:
 
 
 def train(texts: list[str]) -> tuple[Network, float]:
-    """The network, and the log odds above which a candidate counts as a secret."""
+    """The network, and the score above which a candidate counts as a secret."""
     rng = random.Random(17)
     codes, labels = [], []
     for text in texts or ["a text without any secret in it"]:
@@ -170,9 +169,9 @@ def train(texts: list[str]) -> tuple[Network, float]:
     if not (held & (y == 1)).any():
         return network, 0.0
     scores = network.scores(x[held])
-    slope, offset = _calibrate(scores, y[held])
-    even = -offset / slope if slope > 0 else np.inf
-    return network, float(max(even, np.quantile(scores[y[held] == 1], 1 - RECALL)))
+    threshold, precision = threshold_for(scores, y[held] == 1)
+    log.info("learned secrets: precision %.3f on %d strings held back", precision, len(scores))
+    return network, threshold
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
