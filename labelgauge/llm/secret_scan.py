@@ -2,7 +2,8 @@
 
 Rules find the known forms.  A character convolutional network then reads
 every further candidate, a run of at least sixteen key characters that mixes
-letters and digits, together with the text around it.  It is trained on up to
+letters and digits, together with the text around it: windows that overlap cover
+the run and what follows it, and the highest score counts.  It is trained on up to
 ``LABELLED`` snippets of the corpus with the rules' findings as labels, and on
 key-like and harmless strings written into them.  Part of the findings is held
 back: the threshold is the highest one that still finds the share ``RECALL`` of
@@ -18,6 +19,8 @@ import logging
 import random
 import re
 import string
+from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +37,8 @@ log = logging.getLogger(__name__)
 KINDS = ("assign", "access", "hex", "learned")
 LABELLED = 1500
 RECALL = 0.98
-#: Characters read before and after the start of a candidate.
-BEFORE, AFTER = 24, 40
+#: Characters read before and after the start of a window, and from one window to the next.
+BEFORE, AFTER, STEP = 24, 40, 20
 FILTERS, REACH, EPOCHS = 24, 5, 12
 
 _ASSIGN = re.compile(
@@ -77,6 +80,13 @@ def encode(text: str, start: int) -> np.ndarray:
     return codes
 
 
+def windows(places: list[tuple[str, int, int]]) -> Iterator[tuple[int, np.ndarray]]:
+    """Number of the candidate and character codes, for windows over each candidate and the text after it."""
+    for number, (text, start, end) in enumerate(places):
+        for at in range(start, max(end, start + 1), STEP):
+            yield number, encode(text, at)
+
+
 class Network(NamedTuple):
     """One convolution over embedded characters, its maximum over all places, a logistic output."""
 
@@ -107,6 +117,14 @@ class Network(NamedTuple):
         """Log odds that each candidate is a secret."""
         return self._pooled(codes)[2] @ self.out[:-1] + self.out[-1]
 
+    def highest(self, places: list[tuple[str, int, int]]) -> np.ndarray:
+        """The best score among the windows of each candidate, given as text, start and end."""
+        best, every = np.full(len(places), -np.inf), windows(places)
+        while part := list(islice(every, 1024)):
+            numbers, codes = zip(*part)
+            np.maximum.at(best, list(numbers), self.scores(np.array(codes)))
+        return best
+
     def step(self, codes: np.ndarray, labels: np.ndarray, rate: float) -> None:
         """One gradient step on the logistic loss, in place."""
         places, best, pooled = self._pooled(codes)
@@ -148,17 +166,17 @@ def _example(rng: random.Random) -> tuple[str, int]:
 def train(texts: list[str]) -> tuple[Network, float]:
     """The network, and the score above which a candidate counts as a secret."""
     rng = random.Random(17)
-    codes, labels = [], []
+    places, labels = [], []
     for text in texts or ["a text without any secret in it"]:
         for span in by_rule(text):
-            codes.append(encode(text, span.start))
+            places.append((text, span.start, span.end))
             labels.append(1)
         for _ in range(2):
             new, label = _example(rng)
             cut = rng.randint(0, min(len(text), 40))
-            codes.append(encode(f"{text[:cut]} {new} {text[cut:]}", cut + 1))
+            places.append((f"{text[:cut]} {new} {text[cut:]}", cut + 1, cut + 1 + len(new)))
             labels.append(label)
-    x, y = np.array(codes), np.array(labels, float)
+    x, y = np.array([encode(text, start) for text, start, _ in places]), np.array(labels, float)
     held = np.arange(len(x)) % 4 == 3
     network, order = Network.new(), np.random.default_rng(5)
     for epoch in range(EPOCHS):
@@ -168,7 +186,7 @@ def train(texts: list[str]) -> tuple[Network, float]:
             network.step(x[part], y[part], 0.5 * (1 - epoch / EPOCHS))
     if not (held & (y == 1)).any():
         return network, 0.0
-    scores = network.scores(x[held])
+    scores = network.highest([place for place, h in zip(places, held) if h])
     threshold, precision = threshold_for(scores, y[held] == 1)
     log.info("learned secrets: precision %.3f on %d strings held back", precision, len(scores))
     return network, threshold
@@ -182,12 +200,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     def find(texts: list[str]) -> list[list[Span]]:
         places = [(i, *place) for i, text in enumerate(texts) for place in candidates(text)]
         learned: list[list[Span]] = [[] for _ in texts]
-        for at in range(0, len(places), 1024):
-            part = places[at : at + 1024]
-            scores = network.scores(np.array([encode(texts[i], start) for i, start, _ in part]))
-            for (i, start, end), score in zip(part, scores):
-                if score > threshold:
-                    learned[i].append(Span("learned", start, end, False))
+        scores = network.highest([(texts[i], start, end) for i, start, end in places])
+        for (i, start, end), score in zip(places, scores):
+            if score > threshold:
+                learned[i].append(Span("learned", start, end, False))
         return [merge(by_rule(text), more, KINDS) for text, more in zip(texts, learned)]
 
     return find_spans(docs, may_hold, find)
