@@ -313,9 +313,16 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, that of least id; rows without an id stay."""
-    found = duplicate_classes(docs).filter("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class, that of least id; of rows that repeat an id or have none, the first."""
+    # Saved, as the numbers must stay with their rows.
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), doc), "numbered-rows")
+    found = duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    found = reliable_checkpoint(found.select(F.col("doc_id").alias("row"), "class_id"))
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    kept = found.join(rows.select("row", place.alias("place")), "row")
+    kept = kept.groupBy("class_id").agg(F.min("place").alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -121,6 +121,12 @@ def test_rows_without_id_repeated_rows_and_no_rows(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).collect() == []
 
 
+def test_one_row_stays_where_ids_repeat_or_are_missing(spark):
+    docs = spark.createDataFrame([(None, "a b"), (3, "a b"), (3, "a b"), (None, "z"), (None, "z")], "doc_id long, text string")
+    kept = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "z"), (3, "a b")]
+
+
 def test_classes_of_long_chains_and_stars(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(259, 300), (5, 5)]
