@@ -13,16 +13,16 @@ import functools
 import json
 import os
 import re
+import sys
+from array import array
 
-import numpy as np
-import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words, and pieces of words, that a task remembers before it starts anew: about 50 MB.
-REMEMBERED = 150_000
+#: Words, and pieces of words, that a task remembers before it starts anew: under 200 MB in all.
+REMEMBERED = 400_000
 
-#: Visible characters that lower case and composition change one by one, if at all.
-_PLAIN = re.compile("[!-~À-ÿ]+").fullmatch
+#: Characters that lower case and composition change one by one, if at all, and white space.
+_PLAIN = re.compile("[\t-\r -~À-ÿ]*").fullmatch
 
 
 @functools.cache
@@ -32,45 +32,62 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-class _Pieces(dict):
-    """Ids of lower-case pieces, looked up in the vocabulary when first asked for."""
+class _Known(dict):
+    """Ids, as little-endian unsigned 32-bit bytes, of what was asked for before."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenize = tokenizer.model.tokenize
-        self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    def __init__(self, encode):
+        self._new = encode
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, key) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        visible = piece if piece.isascii() else self._as_bytes(piece)[0][0]
-        ids = self[piece] = b"".join([t.id.to_bytes(4, "little") for t in self._tokenize(visible)])
+        ids = self[key] = self._new(key)
         return ids
 
 
-class TextIds(dict):
-    """Ids of words as little-endian unsigned 32-bit bytes; one object serves one task."""
+class TextIds:
+    """Ids of texts as little-endian unsigned 32-bit bytes; one object serves one task."""
 
     def __init__(self, path: str):
-        tokenizer = _tokenizer(path)
-        rules = json.loads(tokenizer.to_str())
-        self._encode = tokenizer.encode
-        self._split = regex.compile(rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self._tokenizer = _tokenizer(path)
+        rules = json.loads(self._tokenizer.to_str())
+        pattern = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # What the classes hold among plain characters in lower case.
+        pattern = pattern.replace(r"\p{L}", "a-zß-öø-ÿ").replace(r"\p{N}", "0-9")
+        self._split = re.compile(pattern).findall
         self._special = [token["content"] for token in rules["added_tokens"]]
-        self._pieces = _Pieces(tokenizer)
+        visible = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._visible = {c: visible.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+        self._pieces = _Known(self._encode_piece)
+        self._plain = _Known(self._encode_plain)
+        self._words = _Known(self._encode_word)
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
+    def _encode_piece(self, piece: str) -> bytes:
+        found = self._tokenizer.model.tokenize(piece if piece.isascii() else piece.translate(self._visible))
+        return _as_bytes([token.id for token in found])
+
+    def _encode_plain(self, word: str) -> bytes:
+        return b"".join([self._pieces[piece] for piece in self._split(word)])
+
+    def _encode_word(self, word: bytes) -> bytes:
         text = word.decode()
-        if _PLAIN(text) and not any(token in text for token in self._special):
-            pieces = self._pieces
-            ids = b"".join([pieces[piece] for piece in self._split(text.lower())])
-        else:
-            found = self._encode(text, add_special_tokens=False).ids
-            ids = np.array(found, "<u4").tobytes()
-        self[word] = ids
-        return ids
+        if self._is_plain(text):
+            return self._plain[text.lower()]
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _is_plain(self, text: str) -> bool:
+        return bool(_PLAIN(text)) and not any(token in text for token in self._special)
 
     def of(self, text: bytes) -> bytes:
         """Ids of a whole text."""
-        return b"".join(map(self.__getitem__, text.split()))
+        decoded = text.decode()
+        if self._is_plain(decoded):
+            return b"".join(map(self._plain.__getitem__, decoded.lower().split()))
+        return b"".join(map(self._words.__getitem__, text.split()))
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    found = array("I", ids)
+    if sys.byteorder == "big":
+        found.byteswap()
+    return found.tobytes()
