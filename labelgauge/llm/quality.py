@@ -5,8 +5,10 @@ in.  The table is compiled into a single condition, and the measures are
 ordinary Spark expressions over the row, so a pass over the documents needs no
 shuffle and no user function.
 
-Words are split at ASCII white space.  Defined results: a NULL or empty text
-has no words and is rejected; repeated rows are judged alike; other columns of
+Words are split at ASCII white space.  The stop-word rule is left out for a
+document whose ``lang`` names a language without a list.  Defined results: a NULL
+or empty text has no words and is rejected; a document without a language is
+judged by all rules; repeated rows are judged alike; other columns of
 the input are left alone.
 """
 
@@ -29,6 +31,9 @@ STOP_WORDS = (
     "el los las del y en que por con una para se su al lo como"
 ).split()
 
+#: Codes of those languages; prose in another language holds other words.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+
 #: Rules that always hold: (measure, least, most).
 BASE_RULES = (
     ("n_words", 50, None),
@@ -46,14 +51,14 @@ STYLE_RULES = (
 
 def _measures(text: Column) -> list[dict[str, Column]]:
     """Measures in steps; a step may use the columns of the steps before it."""
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE))
+    whole = F.coalesce(text, F.lit(""))
     return [
-        {"_text": trimmed},
+        {"_text": F.btrim(whole, F.lit(SPACE))},
         {
             "_words": F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(
                 F.split("_text", SPACE_RUN)
             ),
-            "_lines": F.filter(F.split("_text", "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != ""),
+            "_lines": F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != ""),
         },
         {
             "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
@@ -114,10 +119,10 @@ def _ratios() -> dict[str, Column]:
 
 
 def broken(rules: tuple) -> Column:
-    """True when any rule of the table is broken."""
+    """True when any rule of the table is broken; a rule without a measure does not apply."""
     tests = [F.col(m) < low for m, low, _ in rules if low is not None]
     tests += [F.col(m) > high for m, _, high in rules if high is not None]
-    return reduce(lambda a, b: a | b, tests)
+    return reduce(lambda a, b: a | b, [F.coalesce(test, F.lit(False)) for test in tests])
 
 
 def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -126,6 +131,10 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for step in _measures(F.col("doc").getField(text_col)):
         frame = frame.withColumns(step)
     frame = frame.withColumns(_ratios())
+    if "lang" in docs.columns:
+        code = F.lower(F.substring(F.col("doc").getField("lang"), 1, 2))
+        has_list = F.coalesce(code.isin(*STOP_WORD_LANGUAGES), F.lit(True))
+        frame = frame.withColumn("distinct_stop_words", F.when(has_list, F.col("distinct_stop_words")))
     frame = frame.withColumn("base_failed", broken(BASE_RULES))
     # The row number, always true here, keeps a filter on the verdict above the steps.  Moved
     # below them, it would work out a text's measures anew for each of its words.
@@ -141,7 +150,7 @@ def keep_clean(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    judged = judge(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    judged = judge(read_table(spark, base_dir, "documents").select("doc_id", "lang", "text"))
     return judged.select(
         "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept",

@@ -20,6 +20,7 @@ TEXTS = {
     "symbols": PROSE.replace(" ", "### "),
     "capitals": PROSE.upper(),
     "other spaces": "a b c  d\x1fe" * 60,
+    "space at both ends": "  foo bar\nfoo bar\nfoo bar  \n" + PROSE,
     "very long": " ".join(f"w{i % 9000} of the" for i in range(30_000)),
 }
 
@@ -57,10 +58,17 @@ def test_measures_match_plain_python(judged):
 
 
 def test_only_prose_is_kept(judged):
-    assert {name for name, r in judged.items() if r.kept} == {"prose", "prose again"}
+    assert {name for name, r in judged.items() if r.kept} == {"prose", "prose again", "space at both ends"}
 
 
 def test_kept_rows_keep_their_columns(spark):
     docs = spark.createDataFrame([(1, PROSE, 5), (2, "", 6)], "doc_id long, text string, n_words int")
     assert [tuple(r) for r in quality.keep_clean(docs).collect()] == [(1, PROSE, 5)]
     assert quality.keep_clean(docs.limit(0)).collect() == []
+
+
+def test_stop_words_count_only_in_languages_that_have_a_list(spark):
+    text = " ".join(f"слово{i} дело{i}" for i in range(60))
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, None), (4, PROSE, "en-GB"), (5, "", "ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_clean(docs).collect()} == {1, 4}
