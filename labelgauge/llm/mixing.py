@@ -74,8 +74,14 @@ def shard_blocks(quotas: list[int], shards: int, shard: int) -> list[range]:
     return [range(int(a), int(a + n)) for a, n in zip(start, left)]
 
 
-def _nth(doc_id: F.Column) -> F.Column:
-    return F.row_number().over(Window.partitionBy(doc_id).orderBy(doc_id))
+def _row_key(docs: DataFrame, text_col: str = "text") -> F.Column:
+    """Equal for rows with the same id and text; rows without an id differ by their texts."""
+    return F.concat_ws(":", docs["doc_id"].cast("string"), F.xxhash64(docs[text_col]).cast("string"))
+
+
+def _nth() -> F.Column:
+    """Tells apart rows of one ``key``."""
+    return F.row_number().over(Window.partitionBy("key").orderBy("key"))
 
 
 def _in_order(sizes: DataFrame) -> DataFrame:
@@ -98,13 +104,17 @@ def plan_mix(docs: DataFrame, source_col: str = "source", text_col: str = "text"
 
     ``take`` holds the number of ``words`` from the start of the text, the
     output ``shard`` and the ``place`` there.  A row taken twice comes twice, a
-    row not taken once, with a NULL.  ``nth`` tells apart rows that repeat an id.
+    row not taken once, with a NULL.  ``key`` and ``nth`` together name a row.
     """
     spark = docs.sparkSession
     place = F.xxhash64(F.lit(SEED), "doc_id")
     sizes = reliable_checkpoint(
         docs.select(
-            "doc_id", F.col(source_col).alias("source"), count_words(text_col).alias("size"), place.alias("place")
+            "doc_id",
+            _row_key(docs, text_col).alias("key"),
+            F.col(source_col).alias("source"),
+            count_words(text_col).alias("size"),
+            place.alias("place"),
         )
     )
     found = sizes.groupBy("source").agg(F.sum("size").alias("words")).collect()
@@ -135,7 +145,7 @@ def plan_mix(docs: DataFrame, source_col: str = "source", text_col: str = "text"
     dealt = spark.range(shards).mapInPandas(deal, "source_no int, block long, shard long")
 
     rows = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["name"])).drop("source", "name")
-    rows = rows.withColumn("nth", _nth(F.col("doc_id")))
+    rows = rows.withColumn("nth", _nth())
     rows = _in_order(rows.withColumn("stretch", F.shiftright("place", 64 - STRETCH_BITS)))
     copies = F.array(F.col("start"), F.col("start") + F.col("source_size"))
     taken = F.filter(copies, lambda at: (at < F.col("quota")) & (F.col("size") > 0))
@@ -148,7 +158,8 @@ def plan_mix(docs: DataFrame, source_col: str = "source", text_col: str = "text"
         F.xxhash64(F.lit(SEED), "place", "copy").alias("place"),
     )
     return rows.select(
-        "doc_id", "nth", "size", "source_size", "target", F.when(F.col("copy").isNotNull(), take).alias("take")
+        "doc_id", "key", "nth", "size", "source_size", "target",
+        F.when(F.col("copy").isNotNull(), take).alias("take"),
     )
 
 
@@ -158,10 +169,10 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     The document at the end of its source's target is cut after the words it still gives.
     """
     takes = plan_mix(docs).filter("take IS NOT NULL")
-    takes = takes.select(F.col("doc_id").alias("id"), F.col("nth").alias("number"), "size", "take")
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-    whole = whole.withColumn("nth", _nth(F.col("doc.doc_id")))
-    mixed = whole.join(takes, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("nth") == F.col("number")))
+    takes = takes.select("key", F.col("nth").alias("number"), "size", "take")
+    whole = docs.select(_row_key(docs).alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    # As a difference, the row number is no key of the join: the texts stay where their keys put them.
+    mixed = whole.withColumn("nth", _nth()).join(takes, "key").filter(F.col("nth") - F.col("number") == 0)
     words = F.split(F.btrim(F.col("doc.text"), F.lit(SPACE)), SPACE_RUN)
     cut = F.array_join(F.slice(words, F.lit(1), F.col("take.words").cast("int")), " ")
     text = F.when(F.col("take.words") < F.col("size"), cut).otherwise(F.col("doc.text"))
@@ -176,7 +187,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the mix takes of every document, next to its source's target."""
     plan = plan_mix(read_table(spark, base_dir, "documents"))
     return (
-        plan.groupBy("doc_id", "nth", "size", "source_size", "target")
+        plan.groupBy("doc_id", "key", "nth", "size", "source_size", "target")
         .agg(F.coalesce(F.sum("take.words"), F.lit(0)).alias("taken"))
-        .drop("nth")
+        .drop("key", "nth")
     )
