@@ -16,28 +16,24 @@ repeated ids are packed once per row; an empty table gives no pieces.
 
 from __future__ import annotations
 
-import functools
 import os
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelgauge.llm.text import id_and_text
+from labelgauge.llm.tokens import TextIds
 from labelgauge.sources.tables import read_table
 
 WINDOW = 2048
 END_ID = 1
 #: Pieces waiting in a task; more give closer fits, each holds less than a window of ids.
 POOL = 4096
-#: Distinct words in a generation of those whose ids a process remembers.
-REMEMBERED_WORDS = 500_000
-
-#: Documents tokenised together.
+#: Pieces handed on together.
 TOGETHER = 256
 
 PIECES = (
@@ -45,53 +41,6 @@ PIECES = (
 )
 
 
-class WordTokenizer:
-    """Ids of whole texts as little-endian unsigned 32-bit bytes.
-
-    The vocabulary never joins characters across white space, so the ids of a
-    text are those of its words one after another, and each word is encoded
-    once.  Words wait in two generations: when the younger is full, it replaces
-    the older, so words in use stay known and memory stays bounded.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    def learn(self, texts: list[bytes]) -> None:
-        """Encode the words of ``texts`` that are not known yet, all in one call."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._older, self._known = self._known, {}
-        words = set().union(*(text.split() for text in texts))
-        new = []
-        for word in words.difference(self._known):
-            if word in self._older:
-                self._known[word] = self._older[word]
-            else:
-                new.append(word)
-        text = [word.decode() for word in new]
-        found = self._tokenizer.encode(" ".join(text), add_special_tokens=False)
-        starts = np.cumsum([0] + [len(word) + 1 for word in text])
-        borders = np.searchsorted([start for start, _ in found.offsets], starts)
-        ids = np.array(found.ids, "<u4")
-        for word, first, last in zip(new, borders, borders[1:]):
-            self._known[word] = ids[first:last].tobytes()
-
-    def ids(self, text: bytes) -> bytes:
-        """Ids of a text that was among those last learnt."""
-        return b"".join(map(self._known.__getitem__, text.split()))
-
-
-@functools.cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each Python process, which serves many tasks."""
-    return WordTokenizer(path)
-
-
 def closest_lengths(counts: dict[int, int], room: int) -> list[int]:
     """The multiset of waiting lengths whose sum is the largest that is at most ``room``."""
     if counts.get(room):
@@ -202,7 +151,7 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = TextIds(tokenizer_path)
         packer = _Packer(window, TaskContext.get().partitionId() << 36)
 
         def ready() -> pa.RecordBatch:
@@ -213,15 +162,12 @@ def pack_documents(
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, TOGETHER):
-                part = batch.slice(at, TOGETHER)
-                texts = part.column("text").cast(pa.binary()).to_pylist()
-                tokenizer.learn(texts)
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), texts):
-                    packer.add(doc_id, tokenizer.ids(text) + end)
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text").cast(pa.binary())):
+                packer.add(doc_id.as_py(), tokenizer.of(text.as_py()) + end)
                 if packer.n_waiting >= POOL:
                     packer.fill(POOL // 2)
-                yield ready()
+                if len(packer.rows) >= TOGETHER:
+                    yield ready()
         packer.fill(0)
         yield ready()
 

@@ -18,6 +18,9 @@ _LOWER[65:91] = _VALUES[97:123]
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[32, *range(9, 14)]] = False
 
+#: Powers that a process keeps; callers hand over texts of a few megabytes, but one may be longer.
+KEPT_POWERS = 1 << 21
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -25,10 +28,13 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """Powers of ``base`` modulo 2**64, at least ``n`` of them."""
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(1 << max(16, n.bit_length()), base, np.uint64)
+        table = np.full(max(KEPT_POWERS, n), base, np.uint64)
         table[0] = 1
-        _powers[base] = np.multiply.accumulate(table)
-    return _powers[base]
+        table = np.multiply.accumulate(table)
+        # A table for one long text is not kept, as a process serves many tasks.
+        if n <= KEPT_POWERS:
+            _powers[base] = table
+    return table
 
 
 def mix(x: np.ndarray) -> np.ndarray:
