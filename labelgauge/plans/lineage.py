@@ -84,6 +84,12 @@ def local_dir(path: str) -> str | None:
     return path if os.path.isabs(path) else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created in this run (never an input path)."""
     jvm = spark.sparkContext._jvm

@@ -1,132 +1,69 @@
-"""Report files: many small ``Report.txt`` outputs written by one Spark job.
-
-A report is the folder ``<target>/Report.txt`` holding one text part file and
-a ``_SUCCESS`` marker, the layout of a single-partition Spark text output.
-All reports of a run are written by one job, partitioned by report id, into
-a staging folder; each finished part file is then moved into its target with
-a file-system rename, and ``_SUCCESS`` is written last.  A report therefore
-either exists whole or not at all, and a rerun can tell finished reports from
-missing ones.
-
-File-system operations go through the Hadoop ``FileSystem`` of the session,
-so targets may live on any storage the cluster can write (HDFS, object
-stores, local disk in tests).
+"""Report files: one ``Report.txt`` for each row of a table, written by Spark's tasks.
+
+A report is the folder ``<target>/Report.txt`` holding one text file and a
+``_SUCCESS`` marker, the layout of a single-partition Spark text output.  The
+task that has a report's row writes its text under a name of its own, renames it
+and then sets the marker.  A report therefore exists whole or not at all, a task
+that is repeated does no harm, and a rerun leaves finished reports as they are.
+
+Targets may lie on any storage that Arrow opens by its address: local or shared
+disks, HDFS, S3, Google or Azure storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelgauge.plans.lineage import saved
+
 REPORT_NAME = "Report.txt"
 SUCCESS = "_SUCCESS"
+PART = "part-00000"
+
+
+def _opened(target: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a target and the path there."""
+    address = re.sub("^file:/+", "/", target.rstrip("/"))
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
+
+
+def write_report_file(target: str, lines: list[str]) -> bool:
+    """Write ``<target>/Report.txt`` unless it is finished; True when it was written."""
+    store, path = _opened(target)
+    folder = f"{path}/{REPORT_NAME}"
+    if store.get_file_info(f"{folder}/{SUCCESS}").type != fs.FileType.NotFound:
+        return False
+    store.create_dir(folder)
+    own = f"{folder}/_{uuid.uuid4().hex}"
+    with store.open_output_stream(own) as out:
+        out.write("".join(f"{line}\n" for line in lines).encode())
+    store.move(own, f"{folder}/{PART}")
+    store.open_output_stream(f"{folder}/{SUCCESS}").close()
+    return True
+
+
+def whole_reports(lines: DataFrame, *keys: str) -> DataFrame:
+    """keys and ``lines``: the lines (line_no, line) of each report in one array."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    return lines.groupBy(*keys).agg(in_order.getField("line").alias("lines"))
+
+
+def write_reports(reports: DataFrame) -> DataFrame:
+    """Write a report for each row (target, lines); returns target and whether it was written now."""
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            written = [write_report_file(row["target"], row["lines"]) for row in rows]
+            yield pa.record_batch({"target": batch.column("target"), "written": pa.array(written, pa.bool_())})
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _plain(c):
-    """File URI without a ``file:`` scheme, so both URI spellings compare equal."""
-    return F.regexp_replace(c, "^file:/+", "/")
-
-
-def report_folder(target: str) -> str:
-    """The report folder of a target folder."""
-    return f"{target.rstrip('/')}/{REPORT_NAME}"
-
-
-def finished(spark: SparkSession, target: str) -> bool:
-    """True when ``<target>/Report.txt/_SUCCESS`` exists."""
-    fs, p = _fs(spark, f"{report_folder(target)}/{SUCCESS}")
-    return bool(fs.exists(p))
-
-
-def write_reports(
-    spark: SparkSession,
-    lines: DataFrame,
-    targets: dict[int, str],
-    staging: str,
-) -> list[int]:
-    """Write each report's lines to ``<targets[id]>/Report.txt``; returns the ids written.
-
-    ``lines`` has ``report_id``, ``line_no`` and ``line``; ``targets`` maps
-    report ids (one per report, a catalogue-sized dict) to target folders.
-    Each report is small and lands whole in one task, so its part file keeps
-    line order.
-    """
-    if not targets:
-        return []
-    keep = spark.createDataFrame([(int(i),) for i in targets], "report_id bigint")
-    rows = lines.join(F.broadcast(keep), "report_id")
-    (
-        rows.repartition("report_id")
-        .sortWithinPartitions("report_id", "line_no")
-        .select("report_id", "line")
-        .write.mode("errorifexists")
-        .partitionBy("report_id")
-        .text(staging)
-    )
-    fs, _ = _fs(spark, staging)
-    written = []
-    for rid, target in targets.items():
-        src_dir = _path(spark, f"{staging.rstrip('/')}/report_id={int(rid)}")
-        if not fs.exists(src_dir):
-            continue
-        parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
-        dest = _path(spark, report_folder(target))
-        if fs.exists(dest):
-            # An unfinished report from a stopped run: replace it whole.
-            fs.delete(dest, True)
-        fs.mkdirs(dest)
-        for i, src in enumerate(sorted(parts, key=lambda p: p.getName())):
-            fs.rename(src, _path(spark, f"{report_folder(target)}/part-{i:05d}"))
-        fs.create(_path(spark, f"{report_folder(target)}/{SUCCESS}"), True).close()
-        written.append(int(rid))
-    return written
-
-
-def read_reports(spark: SparkSession, targets: dict[int, str]) -> DataFrame:
-    """report_id, line_no, line of existing reports (line_no from 1, file order)."""
-    if not targets:
-        return spark.createDataFrame([], "report_id bigint, line_no int, line string")
-    by_folder = {report_folder(t): int(i) for i, t in targets.items()}
-    fs, _ = _fs(spark, next(iter(by_folder)))
-    files = []
-    for folder, rid in by_folder.items():
-        for s in fs.listStatus(_path(spark, folder)):
-            name = s.getPath().getName()
-            if name.startswith("part-"):
-                files.append((s.getPath().toString(), rid, name))
-    if not files:
-        return spark.createDataFrame([], "report_id bigint, line_no int, line string")
-    file_map = spark.createDataFrame(
-        [(f, rid, name) for f, rid, name in files], "file string, report_id bigint, part string"
-    )
-    file_map = file_map.withColumn("file", _plain(F.col("file")))
-    text = spark.read.text([f for f, _, _ in files]).select(
-        _plain(F.col("_metadata.file_path")).alias("file"),
-        "value",
-        F.monotonically_increasing_id().alias("pos"),
-    )
-    from pyspark.sql import Window
-
-    j = text.join(F.broadcast(file_map), "file")
-    w = Window.partitionBy("report_id").orderBy("part", "pos")
-    return j.select(
-        "report_id", F.row_number().over(w).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
-    )
-
-
-def remove_staging(spark: SparkSession, staging: str) -> None:
-    """Delete a staging folder that the caller created for this run."""
-    fs, p = _fs(spark, staging)
-    if fs.exists(p):
-        fs.delete(p, True)
+    tasks = reports.sparkSession.sparkContext.defaultParallelism
+    spread = reports.select("target", "lines").repartition(tasks, "target")
+    return saved(spread.mapInArrow(write, "target string, written boolean"), "written-reports")

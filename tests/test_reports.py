@@ -35,19 +35,30 @@ def test_classic_report_lines_layout(spark):
     assert len(lines) == 5 + 7 * 5
 
 
-def test_report_files_round_trip(spark, scratch):
+def _text(target):
+    with open(os.path.join(target, "Report.txt", "part-00000")) as fh:
+        return fh.read()
+
+
+def test_report_files_are_written_once(spark, scratch):
     lines = spark.createDataFrame(
         [(1, i, f"a{i}") for i in range(1, 30)] + [(2, 1, "b1")],
         "report_id bigint, line_no int, line string",
     )
-    targets = {1: os.path.join(scratch, "x", "one"), 2: os.path.join(scratch, "two")}
-    written = report_files.write_reports(spark, lines, targets, os.path.join(scratch, "staging"))
-    assert sorted(written) == [1, 2]
-    assert all(report_files.finished(spark, t) for t in targets.values())
-    with open(os.path.join(targets[1], "Report.txt", "part-00000")) as fh:
-        assert fh.read().splitlines() == [f"a{i}" for i in range(1, 30)]
-    back = report_files.read_reports(spark, targets).orderBy("report_id", "line_no").collect()
-    assert [r["line"] for r in back if r["report_id"] == 1] == [f"a{i}" for i in range(1, 30)]
+    one, two = os.path.join(scratch, "x", "one"), f"file:{scratch}/two"
+    target = F.when(F.col("report_id") == 1, one).otherwise(two)
+    whole = report_files.whole_reports(lines, "report_id").withColumn("target", target)
+    written = report_files.write_reports(whole).collect()
+    assert {(r.target, r.written) for r in written} == {(one, True), (two, True)}
+    assert _text(one).splitlines() == [f"a{i}" for i in range(1, 30)]
+    assert _text(os.path.join(scratch, "two")) == "b1\n"
+    # A stopped task leaves a report without its marker; only that one is written again.
+    os.remove(os.path.join(one, "Report.txt", "_SUCCESS"))
+    changed = whole.withColumn("lines", F.array(F.lit("changed")))
+    again = report_files.write_reports(changed).collect()
+    assert {(r.target, r.written) for r in again} == {(one, True), (two, False)}
+    assert (_text(one), _text(os.path.join(scratch, "two"))) == ("changed\n", "b1\n")
+    assert sorted(os.listdir(os.path.join(one, "Report.txt"))) == ["_SUCCESS", "part-00000"]
 
 
 def _base(spark, folder):
@@ -100,6 +111,16 @@ def test_run_requests_statuses_reports_and_resume(spark, scratch):
     def key(r):
         return (r["request_id"], r["metric"] or "")
 
+    # A report that was lost is written again from the saved measures.
+    os.remove(os.path.join(out, "r", "six", "Report.txt", "_SUCCESS"))
+    reported = requests.request_reports(spark, base, out).orderBy("request_id", "line_no").collect()
+    for name, request in (("one", 1), ("two", 2), ("six", 6)):
+        lines = _text(os.path.join(out, "r", name)).splitlines()
+        assert [r.line for r in reported if r.request_id == request] == lines
+    assert {r.request_id for r in reported} == {1, 2, 6}
+    assert [r.heading for r in reported if r.request_id == 2] == [None, None, "@ND", "@ND", "@NDRuntime", "@NDRuntime", None]
+    assert os.path.getmtime(report) == stamp
+
     a = {key(r): (r["status"], r["value"]) for r in first}
     b = {key(r): (r["status"], r["value"]) for r in second}
     assert a == b
