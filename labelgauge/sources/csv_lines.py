@@ -1,8 +1,7 @@
 """Headerless numeric CSV: each line holds the features, then the label.
 
-The parser works on a table of text lines (``set_id, line_no, line``), so a
-folder of CSV files (``read_csv_files``) and a table of stored lines go
-through the same checks.  A line is good when it splits on commas into
+The parser works on a table of text lines (``set_id, line_no, line``); files are
+read and measured by ``plans.file_queries``.  A line is good when it splits on commas into
 ``n_features + 1`` fields that are all decimal numbers (sign and exponent
 allowed) after trimming white space and carriage returns.  A dataset with any
 bad line fails whole: it yields no rows and its first bad line is reported.
@@ -12,10 +11,10 @@ an anti-join, so a large dataset is never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelgauge.plans.lineage import reliable_checkpoint, without_failing_sets
+from labelgauge.plans.lineage import without_failing_sets
 
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SPACE = r"^[\s]+|[\s]+$"
@@ -25,6 +24,14 @@ def _trimmed(c: Column) -> Column:
     return F.regexp_replace(c, SPACE, "")
 
 
+def number_fields(line: Column) -> tuple[Column, Column]:
+    """The numbers of a line, NULL where a field is none, and a message on the first such field."""
+    fields = F.transform(F.split(line, ",", -1), _trimmed)
+    fault = F.get(F.filter(fields, lambda x: ~x.rlike(NUMBER)), F.lit(0))
+    numbers = F.transform(fields, lambda x: F.when(x.rlike(NUMBER), x.try_cast("double")))
+    return numbers, F.concat(F.lit("not a number: '"), fault, F.lit("'"))
+
+
 def parse_fields(lines: DataFrame, width_col: str = "n_features") -> DataFrame:
     """Adds ``fields`` (trimmed texts), ``good`` and ``error`` for each line."""
     fields = F.transform(F.split(F.col("line"), ",", -1), _trimmed)
@@ -102,19 +109,3 @@ def labelled_rows(
         F.slice(nums, 1, F.col("n_features")).alias("features"),
         F.element_at(nums, -1).alias("label"),
     )
-
-
-def read_csv_files(spark: SparkSession, path: str, set_id: int = 0) -> DataFrame:
-    """Read headerless CSV files under ``path`` into (set_id, line_no, line).
-
-    ``line_no`` comes from ``monotonically_increasing_id``, which follows file
-    order within each input split; the frame is checkpointed so the numbers,
-    which also seed the sampling hash, hold if a task is re-run.
-    """
-    raw = spark.read.text(path)
-    numbered = raw.select(
-        F.lit(set_id).cast("bigint").alias("set_id"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return reliable_checkpoint(numbered)
