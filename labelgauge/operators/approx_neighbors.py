@@ -2,308 +2,47 @@
 
 The reported neighbour at rank r is always a true non-identical row at its
 true distance, and that distance is at most ``(1 + epsilon)`` times the exact
-distance at rank r.  The search skips whole regions of the reference rows
-only when they provably cannot hold a row that close.
-
-Index.  Each dataset draws about ``sqrt(n)`` pivots from its reference rows
-by a seeded hash (at least one per dataset) and about ``n^(1/4)`` top
-pivots from those.  A reference row joins the group of its nearest top
-pivot and the cell of the nearest pivot in that group; each group and cell
-records its radius, the largest distance from its pivot to one of its rows.
-For a query q and a cell with pivot p and radius r, the triangle inequality
-bounds every row of the cell from below by ``lb = d(q, p) - r``, and a group
-likewise.
-
-Search, two rounds.  (1) Each query searches its home cell (nearest pivot)
-exactly and takes ``U``, its k-th smallest non-zero distance there (infinite
-with fewer than k).  (2) It then searches every other cell with
-``lb < U / (1 + epsilon)`` (looking only into groups that pass the same
-test), and the ranks are merged.  A cell left out has
-every row at distance at least ``U / (1 + epsilon)``; so if a true
-neighbour of rank r was missed, the exact r-th distance is at least
-``U / (1 + epsilon)`` while the reported one is at most ``U``.
-
-Every distance step is the blocked kernel of ``neighbors``: pivots against
-rows, and rows against queries per (dataset, cell) key, so a crowded cell is
-split into bounded blocks like a large dataset.
+distance at rank r.
+
+The search is the exact join's (``neighbors``): a query looks into its own shell
+of reference rows, takes ``U``, its k-th distance there, and then visits the
+shells that may hold a nearer row.  Here it visits only those that may hold a row
+nearer than ``U / (1 + epsilon)``.  If a true neighbour of rank r is missed by
+that, the exact r-th distance is at least ``U / (1 + epsilon)``, while the
+reported one is at most ``U``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-from labelgauge.functions.hashing import DEFAULT_SEED, unit_hash
 from labelgauge.operators import neighbors as N
-from labelgauge.plans.lineage import reliable_checkpoint
 
 EPSILON = 0.1
-EXACT_LIMIT = 20_000
-BOUND_SLACK = 1e-12
-PIVOT_BLOCK = 1024
-
-
-def pivots(
-    train: DataFrame, keys: Sequence[str], seed: int = DEFAULT_SEED, salt: str = "pivot"
-) -> DataFrame:
-    """keys, id, features: about sqrt(n) reference rows per key, at least one."""
-    keys = list(keys)
-    u = unit_hash(salt, "id", seed)
-    t = train.select(*keys, "id", "features", u.alias("u"))
-    per_key = t.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("u").alias("u_min"))
-    j = t.join(per_key, keys) if keys else t.crossJoin(per_key)
-    keep = (F.col("u") < F.lit(1.0) / F.sqrt(F.col("n"))) | (F.col("u") == F.col("u_min"))
-    return j.filter(keep).select(*keys, "id", "features")
-
-
-def _pivot_kernel(keys, mode, metric, out_schema):
-    arrow_schema = pa.schema([(f.name, N._arrow_type(f.dataType)) for f in out_schema.fields])
-
-    def kernel(left: pa.Table, right: pa.Table) -> pa.Table:
-        np_, nq = left.num_rows, right.num_rows
-        if np_ == 0 or nq == 0:
-            return arrow_schema.empty_table()
-        pmat = N._matrix(left.column("features"), np_)
-        qmat = N._matrix(right.column("features"), nq)
-        pid = left.column("id").to_numpy()
-        qid = right.column("qid").to_numpy()
-        radius = left.column("radius").to_numpy() if mode == "visit" else None
-        bound = right.column("bound").to_numpy() if mode == "visit" else None
-        order = np.argsort(pid, kind="stable")
-        pmat, pid = pmat[order], pid[order]
-        if radius is not None:
-            radius = radius[order]
-        d = max(pmat.shape[1], 1)
-        step = max(1, N.CHUNK_ELEMENTS // (np_ * d))
-        out_q, out_p, out_d = [], [], []
-        for start in range(0, nq, step):
-            dist = N._distances(qmat[start:start + step], pmat, metric)
-            if mode == "nearest":
-                best = np.argmin(dist, axis=1)  # first minimum: the smallest pivot id
-                out_q.append(qid[start:start + step])
-                out_p.append(pid[best])
-                out_d.append(dist[np.arange(dist.shape[0]), best])
-            else:
-                lb = (dist - radius[None, :]) * (1.0 - BOUND_SLACK)
-                r, c = np.nonzero(lb < bound[start:start + step, None])
-                out_q.append(qid[start + r])
-                out_p.append(pid[c])
-                out_d.append(lb[r, c])
-        qv = np.concatenate(out_q)
-        key_cols = {
-            k: pa.array(np.repeat(right.column(k).combine_chunks().slice(0, 1).to_pylist(), qv.size),
-                        type=N._arrow_type(out_schema[k].dataType))
-            for k in keys
-        }
-        cols = {**key_cols, "qid": pa.array(qv), "pid": pa.array(np.concatenate(out_p)),
-                "distance": pa.array(np.concatenate(out_d), type=pa.float64())}
-        return pa.table([cols[f.name] for f in out_schema.fields], schema=arrow_schema)
-
-    return kernel
-
-
-def _against_pivots(
-    piv: DataFrame, queries: DataFrame, keys: list[str], mode: str, metric: str
-) -> DataFrame:
-    """keys, qid, pid, distance: the nearest pivot ('nearest') or the cells to visit ('visit').
-
-    For 'visit', ``piv`` carries ``radius`` and ``queries`` carries ``bound``;
-    ``distance`` is then the cell's lower bound.
-    """
-    extra_p = ["radius"] if mode == "visit" else []
-    extra_q = ["bound"] if mode == "visit" else []
-    t, q, cell = N.blocked_sides(
-        piv.select(*keys, "id", "features", *extra_p),
-        queries.select(*keys, "qid", "features", *extra_q),
-        keys, PIVOT_BLOCK, N.QUERY_BLOCK,
-    )
-    schema = T.StructType(
-        [piv.schema[k] for k in keys]
-        + [T.StructField("qid", queries.schema["qid"].dataType),
-           T.StructField("pid", piv.schema["id"].dataType),
-           T.StructField("distance", T.DoubleType())]
-    )
-    out = t.groupBy(*cell).cogroup(q.groupBy(*cell)).applyInArrow(
-        _pivot_kernel(keys, mode, metric, schema), schema
-    )
-    if mode == "nearest":
-        # One candidate per pivot block: keep the nearest, then the smallest pivot id.
-        w = Window.partitionBy(*keys, "qid").orderBy("distance", "pid")
-        out = out.withColumn("r", F.row_number().over(w)).filter("r = 1").drop("r")
-    return out
-
-
-def _locate(top: DataFrame, piv_g: DataFrame, rows: DataFrame, keys: list[str],
-            metric: str) -> DataFrame:
-    """keys, qid, grp, to_top, cell, to_pivot: each row's group (nearest top pivot) and
-    cell (nearest pivot of that group)."""
-    g = _against_pivots(top, rows, keys, "nearest", metric).select(
-        *keys, "qid", F.col("pid").alias("grp"), F.col("distance").alias("to_top")
-    )
-    rg = rows.join(g, [*keys, "qid"])
-    c = _against_pivots(piv_g, rg.select(*keys, "grp", "qid", "features"), [*keys, "grp"],
-                        "nearest", metric)
-    return rg.select(*keys, "qid", "grp", "to_top").join(
-        c.select(*keys, "grp", "qid", F.col("pid").alias("cell"),
-                 F.col("distance").alias("to_pivot")),
-        [*keys, "grp", "qid"],
-    )
-
-
-def _indexed_candidates(
-    train: DataFrame, queries: DataFrame, keys: list[str], k: int, metric: str,
-    epsilon: float, seed: int,
-) -> DataFrame:
-    """keys, qid, side, nid, distance: candidates of the two-round pivot search.
-
-    The index has two levels: about sqrt(n) pivots and, over them, about
-    n^(1/4) top pivots.  A row joins the group of its nearest top pivot and
-    the cell of the nearest pivot in that group, so locating a row costs about
-    2 n^(1/4) distances instead of sqrt(n).  Any assignment keeps the bounds
-    valid, because each group and cell records its own radius.
-    """
-    cell_keys = [*keys, "cell"]
-    # The index pieces feed several later steps: checkpoint them so that their
-    # distance kernels run once and a lost executor costs a re-read.
-    piv = reliable_checkpoint(pivots(train, keys, seed))
-    top = reliable_checkpoint(pivots(piv, keys, seed, salt="top"))
-    piv_top = _against_pivots(top, piv.withColumnRenamed("id", "qid"), keys, "nearest", metric)
-    piv_g = reliable_checkpoint(piv.join(
-        piv_top.select(*keys, F.col("qid").alias("id"), F.col("pid").alias("grp")),
-        [*keys, "id"],
-    ).select(*keys, "grp", "id", "features"))
-    cells = reliable_checkpoint(
-        _locate(top, piv_g, train.withColumnRenamed("id", "qid"), keys, metric)
-        .withColumnRenamed("qid", "id")
-    )
-    ref = train.join(cells.select(*keys, "id", "cell"), [*keys, "id"]).select(
-        *keys, "cell", "id", "features"
-    )
-    cell_radius = cells.groupBy(*keys, "grp", "cell").agg(F.max("to_pivot").alias("radius"))
-    grp_radius = cells.groupBy(*keys, "grp").agg(F.max("to_top").alias("radius"))
-    home_q = reliable_checkpoint(
-        _locate(top, piv_g, queries, keys, metric).select(*keys, "qid", "cell")
-    )
-    q1 = queries.join(home_q, [*keys, "qid"]).select(*keys, "cell", "qid", "features")
-    c1 = reliable_checkpoint(N.knn_candidates(ref, q1, cell_keys, k, metric).drop("cell"))
-    r1 = N.rank_candidates(c1, keys, k)
-    kth = r1.groupBy(*keys, "qid").agg(
-        F.max(F.when(F.col("rank") == k, F.col("distance"))).alias("u_k")
-    )
-    bound = F.coalesce(F.col("u_k"), F.lit(float("inf"))) / F.lit(1.0 + epsilon)
-    qb = queries.join(kth, [*keys, "qid"], "left").select(
-        *keys, "qid", "features", bound.alias("bound")
-    )
-    # Groups that may hold a row below the bound, then cells of those groups.
-    top_r = top.join(grp_radius.withColumnRenamed("grp", "id"), [*keys, "id"])
-    groups = _against_pivots(top_r, qb, keys, "visit", metric).select(
-        *keys, "qid", F.col("pid").alias("grp")
-    )
-    qg = qb.join(groups, [*keys, "qid"]).select(*keys, "grp", "qid", "features", "bound")
-    piv_r = piv_g.join(
-        cell_radius.withColumnRenamed("cell", "id"), [*keys, "grp", "id"]
-    ).select(*keys, "grp", "id", "features", "radius")
-    visit = _against_pivots(piv_r, qg, [*keys, "grp"], "visit", metric).select(
-        *keys, "qid", F.col("pid").alias("cell")
-    ).join(home_q, [*keys, "qid", "cell"], "left_anti")
-    q2 = queries.join(visit, [*keys, "qid"]).select(*keys, "cell", "qid", "features")
-    c2 = N.knn_candidates(ref, q2, cell_keys, k, metric).drop("cell")
-    return c1.unionByName(c2)
+#: Smaller blocks than those of the exact join make thinner shells, of which more are left out.
+BLOCK = 2048
 
 
 def approx_knn_join(
-    train: DataFrame,
-    queries: DataFrame,
-    keys: Sequence[str] = (),
-    k: int = 1,
-    metric: str = "euclidean",
-    epsilon: float = EPSILON,
-    seed: int = DEFAULT_SEED,
-    exact_limit: int = EXACT_LIMIT,
+    train: DataFrame, queries: DataFrame, keys: Sequence[str] = (), k: int = 1,
+    metric: str = "euclidean", epsilon: float = EPSILON, block: int = BLOCK,
 ) -> DataFrame:
     """keys, qid, rank, nid, distance: k non-identical neighbours within (1 + epsilon).
 
     ``train`` has keys, ``id``, ``features``; ``queries`` has keys, ``qid``,
-    ``features``.  A query with m candidates gets min(k, m) rows.  Keys with
-    at most ``exact_limit`` reference rows are searched exactly (building an
-    index costs more than it saves there); larger keys use the pivot index.
+    ``features``.  A query with m candidates gets min(k, m) rows.
     """
-    keys = list(keys)
-    if not keys:
-        train = train.withColumn("_one", F.lit(0))
-        queries = queries.withColumn("_one", F.lit(0))
-        out = approx_knn_join(train, queries, ["_one"], k, metric, epsilon, seed, exact_limit)
-        return out.drop("_one")
-    sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    # One row per dataset: a catalogue-sized table, checked once on the driver
-    # so that an empty path adds no stages.
-    sizes = reliable_checkpoint(sizes.withColumn("indexed", F.col("n") > exact_limit))
-    kinds = {r["indexed"] for r in sizes.select("indexed").distinct().collect()}
-    parts = []
-    for indexed in sorted(kinds):
-        chosen = F.broadcast(sizes.filter(F.col("indexed") == indexed).select(*keys))
-        t = train.join(chosen, keys, "left_semi")
-        q = queries.join(chosen, keys, "left_semi")
-        if indexed:
-            parts.append(_indexed_candidates(t, q, keys, k, metric, epsilon, seed))
-        else:
-            parts.append(N.knn_candidates(t, q, keys, k, metric))
-    if not parts:
-        parts.append(N.knn_candidates(train, queries, keys, k, metric))
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    return N.rank_candidates(cands, keys, k).drop("side")
-
-
-def approx_side_distance(
-    side: DataFrame, queries: DataFrame, keys: Sequence[str], k: int = 1,
-    epsilon: float = EPSILON, seed: int = DEFAULT_SEED, exact_limit: int = EXACT_LIMIT,
-) -> DataFrame:
-    """keys, qid, distance: mean of the k approximate neighbour distances (+inf if fewer)."""
-    keys = list(keys)
-    ranked = approx_knn_join(side, queries, keys, k, "euclidean", epsilon, seed, exact_limit)
-    agg = ranked.groupBy(*keys, "qid").agg(
-        F.count(F.lit(1)).alias("m"), F.avg("distance").alias("avg_d")
-    )
-    j = queries.select(*keys, "qid").join(agg, [*keys, "qid"], "left")
-    dist = F.when(F.coalesce(F.col("m"), F.lit(0)) < k, F.lit(float("inf"))).otherwise(F.col("avg_d"))
-    return j.select(*keys, "qid", dist.alias("distance"))
+    found = N.knn_candidates(train, queries, keys, k, metric, train_block=block, epsilon=epsilon, whole_blocks=1)
+    return N.rank_candidates(found, keys, k).drop("side")
 
 
 def approx_neighborhood_density(
-    tagged: DataFrame, keys: Sequence[str] = (), k: int = 1,
-    epsilon: float = EPSILON, seed: int = DEFAULT_SEED, exact_limit: int = EXACT_LIMIT,
+    tagged: DataFrame, keys: Sequence[str] = (), k: int = 1, epsilon: float = EPSILON, block: int = BLOCK
 ) -> DataFrame:
     """keys, n_test, dist_full, dist_half, nd with approximate nearest distances.
 
-    ``tagged`` is as for ``neighbors.neighborhood_density``.  Each side gets
-    its own pivot index.
+    ``tagged`` is as for ``neighbors.neighborhood_density``.
     """
-    keys = list(keys)
-    train = tagged.filter(F.col("split") == "train")
-    full = train.select(*keys, "id", "features")
-    half = train.filter("in_half").select(*keys, "id", "features")
-    queries = tagged.filter(F.col("split") == "test").select(
-        *keys, F.col("id").alias("qid"), "features"
-    )
-    d_full = approx_side_distance(
-        full, queries, keys, k, epsilon, seed, exact_limit
-    ).withColumnRenamed("distance", "dist_full")
-    d_half = approx_side_distance(
-        half, queries, keys, k, epsilon, seed, exact_limit
-    ).withColumnRenamed("distance", "dist_half")
-    per_q = d_full.join(d_half, [*keys, "qid"])
-    dens = N.density_from_distances(per_q, keys, by_k=False)
-    all_keys = tagged.select(*keys).distinct()
-    out = all_keys.join(dens, keys, "left")
-    return out.select(
-        *keys,
-        F.coalesce(F.col("n_test"), F.lit(0)).cast("bigint").alias("n_test"),
-        "dist_full", "dist_half", "nd",
-    )
+    return N.neighborhood_density(tagged, keys, k, train_block=block, epsilon=epsilon, whole_blocks=1)

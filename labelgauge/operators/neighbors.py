@@ -5,19 +5,17 @@ Distances are computed from coordinate differences (never from the
 skipped, as the measures require.  Ties: distances within a relative 1e-12 of
 each other are equal and ordered by neighbour id.
 
-Blocked plan.  Exact search is quadratic, so both sides are hashed into
-bounded blocks per dataset: a dataset with ``n_t`` reference rows and ``n_q``
-query rows gets ``ceil(n_t / train_block)`` x ``ceil(n_q / query_block)``
-cells.  Each reference row is replicated to its dataset's query blocks and
-each query row to the reference blocks, the two sides are co-grouped by
-cell, and a NumPy kernel computes the cell's distance matrix in bounded
-chunks and keeps each query's local top-k (plus near-ties).  A final
-window ranks the few candidates per query.  A hot dataset simply gets more
-cells, so no task ever holds more than one cell, whatever the skew.
-
-``strategy="expr"`` runs the same join with DataFrame expressions only (an
-equi-join on the keys and a window top-k); it is the brute-force form
-the blocked kernel is tested against and suits small inputs.
+Blocked plan.  Both sides are dealt into blocks of bounded size, and a NumPy
+kernel searches one pair of blocks at a time in bounded chunks.  It returns at
+most k rows for each query and side, ties included, so what is ranked at the end
+does not grow with ties, and a hot dataset gets more blocks, not larger ones.
+
+Pruning.  A dataset with many blocks of reference rows is cut into shells: rows at like distances from one of its rows, the pivot.  A query first
+searches the shell it lies in itself.  By the triangle inequality, a row whose
+distance from the pivot differs from the query's by more than the k-th distance
+found there cannot be nearer, so of all other shells the query visits only those
+within that distance.  Queries of one shell share blocks, and a block of reference
+rows is copied only to blocks of queries that visit it.
 """
 
 from __future__ import annotations
@@ -32,12 +30,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labelgauge.functions.vectors import euclidean, manhattan
+from labelgauge.plans.lineage import saved
 
 TRAIN_BLOCK = 4096
 QUERY_BLOCK = 1024
+#: Blocks of reference rows up to which a dataset is searched whole, as shells cost more than they save.
+WHOLE_BLOCKS = 16
+#: Shells of a dataset at most; a larger dataset has several blocks in each.
+SHELLS = 128
 CHUNK_ELEMENTS = 4_000_000
 TIE_TOLERANCE = 1e-12
-CANDIDATE_MARGIN = 1e-9
+#: Distances are compared with so much room for rounding before a shell is left out.
+PRUNING_MARGIN = 1e-9
 METRICS = ("euclidean", "manhattan")
 
 
@@ -55,6 +59,20 @@ def _distances(q: np.ndarray, t: np.ndarray, metric: str) -> np.ndarray:
     return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
 
 
+def _nearest(distances: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``k`` least finite distances of each row, tied ones by least id."""
+    kth = np.partition(distances, k - 1, axis=1)[:, k - 1, None]
+    below = distances < kth * (1.0 - TIE_TOLERANCE)
+    tied = (distances <= kth * (1.0 + TIE_TOLERANCE)) & ~below & np.isfinite(distances)
+    r, c = np.nonzero(below | tied)
+    if r.size > len(distances) * k:
+        order = np.lexsort((ids[c], tied[r, c], r))
+        r, c = r[order], c[order]
+        place = np.arange(r.size) - np.searchsorted(r, r)
+        r, c = r[place < k], c[place < k]
+    return r, c
+
+
 def _make_kernel(keys, sides, k, metric, out_schema, skip_identical=True):
     names = [f.name for f in out_schema.fields]
     arrow_schema = pa.schema(
@@ -83,10 +101,7 @@ def _make_kernel(keys, sides, k, metric, out_schema, skip_identical=True):
                     continue
                 ds = np.where(mask[None, :], dist, np.inf)
                 kk = min(k, m)
-                kth = np.partition(ds, kk - 1, axis=1)[:, kk - 1]
-                thr = kth * (1.0 + CANDIDATE_MARGIN)
-                sel = (ds <= thr[:, None]) & np.isfinite(ds)
-                r, c = np.nonzero(sel)
+                r, c = _nearest(ds, tid, kk)
                 out_q.append(qid[start + r])
                 out_side.append(np.full(r.size, si, dtype=np.int32))
                 out_n.append(tid[c])
@@ -138,13 +153,11 @@ def cell_plan(train: DataFrame, queries: DataFrame, keys: list[str],
 
 
 def blocked_sides(
-    train: DataFrame, queries: DataFrame, keys: list[str], train_block: int, query_block: int
+    train: DataFrame, queries: DataFrame, keys: list[str], plan: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with block columns: every reference row meets every query row of its key
-    in exactly one (qblock, tblock) cell, and no cell holds more than about
-    ``train_block`` x ``query_block`` rows, whatever the key's size.
+    in exactly one (qblock, tblock) cell.  ``plan`` is that of ``cell_plan``.
     """
-    plan = cell_plan(train, queries, keys, train_block, query_block)
     t = _join_keys(train, plan, keys)
     t = t.withColumn("tblock", F.pmod(F.xxhash64("id"), F.col("tb")).cast("int")).withColumn(
         "qblock", F.explode(F.sequence(F.lit(0), F.col("qb") - 1))
@@ -169,13 +182,16 @@ def knn_candidates(
     train_block: int = TRAIN_BLOCK,
     query_block: int = QUERY_BLOCK,
     skip_identical: bool = True,
+    epsilon: float = 0.0,
+    whole_blocks: int = WHOLE_BLOCKS,
 ) -> DataFrame:
     """keys, qid, side, nid, distance: each query's local top-k per cell and side.
 
     ``train`` has keys, ``id``, ``features`` and one boolean column per name in
     ``sides`` (rows of that side); ``queries`` has keys, ``qid``, ``features``.
     Zero distances (exact duplicates) are never candidates unless
-    ``skip_identical`` is False.
+    ``skip_identical`` is False.  With ``epsilon``, each distance is at most
+    ``1 + epsilon`` times the exact one at its rank, and fewer shells are searched.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")
@@ -184,11 +200,16 @@ def knn_candidates(
         train = train.withColumn("all", F.lit(True))
         sides = ["all"]
     sides = list(sides)
-    t, q, cell = blocked_sides(
-        train.select(*keys, "id", "features", *sides),
-        queries.select(*keys, "qid", "features"),
-        keys, train_block, query_block,
-    )
+    if not keys:
+        one = F.lit(0)
+        found = knn_candidates(
+            train.withColumn("_one", one), queries.withColumn("_one", one), ["_one"], k, metric, sides,
+            train_block, query_block, skip_identical, epsilon, whole_blocks,
+        )
+        return found.drop("_one")
+    # Saved, as both sides are counted before they are dealt into blocks.
+    train = saved(train.select(*keys, "id", "features", *sides), "reference-rows")
+    queries = saved(queries.select(*keys, "qid", "features"), "query-rows")
     out_schema = T.StructType(
         [train.schema[kname] for kname in keys]
         + [
@@ -199,7 +220,63 @@ def knn_candidates(
         ]
     )
     kernel = _make_kernel(keys, sides, k, metric, out_schema, skip_identical)
-    return t.groupBy(*cell).cogroup(q.groupBy(*cell)).applyInArrow(kernel, out_schema)
+
+    def search(t: DataFrame, q: DataFrame, cell: list[str]) -> DataFrame:
+        return t.groupBy(*cell).cogroup(q.groupBy(*cell)).applyInArrow(kernel, out_schema)
+
+    plan = saved(cell_plan(train, queries, keys, train_block, query_block), "block-plan")
+    if (plan.agg(F.max("tb")).first()[0] or 0) <= whole_blocks:
+        return search(*blocked_sides(train, queries, keys, plan))
+    return _pruned_candidates(train, queries, keys, plan, k, metric, sides, query_block, epsilon, search)
+
+
+def _pruned_candidates(
+    train, queries, keys, plan, k, metric, sides, query_block, epsilon, search
+) -> DataFrame:
+    """Candidates of ``search`` from the shells that can hold a nearest row of each query."""
+    spans = euclidean if metric == "euclidean" else manhattan
+    pivots = saved(train.groupBy(*keys).agg(F.min_by("features", F.xxhash64("id")).alias("pivot")), "pivots")
+    reach = spans("features", "pivot")
+    steps = [i / SHELLS for i in range(1, SHELLS)]
+    edges = train.join(pivots, keys).groupBy(*keys).agg(F.percentile_approx(reach, steps, 10 * SHELLS).alias("edges"))
+    # A dataset of few blocks has as few shells; one of many has several blocks in a shell.
+    stride = F.greatest(F.lit(1), F.ceil(F.lit(SHELLS) / F.col("tb")))
+    used = F.filter("edges", lambda _, i: (i + 1) % stride == 0)
+    parts = F.ceil(F.col("tb") / SHELLS).cast("int")
+    layout = saved(
+        edges.join(pivots, keys).join(plan, keys).select(*keys, "pivot", used.alias("edges"), parts.alias("parts")), "shells"
+    )
+
+    def in_shells(rows: DataFrame, name: str) -> DataFrame:
+        placed = rows.join(layout, keys).withColumn("reach", reach)
+        return placed.withColumn(name, F.size(F.filter("edges", lambda e: e < F.col("reach")))).drop("pivot", "edges")
+
+    refs = in_shells(train, "shell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    refs = saved(refs.drop("parts"), "rows-in-shells")
+    shells = saved(refs.groupBy(*keys, "shell").agg(F.min("reach").alias("lo"), F.max("reach").alias("hi")), "shell-spans")
+
+    homes = saved(in_shells(queries, "home"), "queries-in-shells")
+    crowd = homes.groupBy(*keys, "home").agg(F.ceil(F.count("*") / F.lit(query_block)).alias("groups"))
+    homes = homes.join(saved(crowd, "query-groups"), [*keys, "home"])
+    homes = homes.withColumn("group", F.pmod(F.xxhash64("qid"), F.col("groups")).cast("int")).drop("groups")
+
+    def visit(visits: DataFrame) -> DataFrame:
+        cell = [*keys, "shell", "home", "group"]
+        wanted = saved(visits.select(*cell).distinct(), "visited-blocks")
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        asked = visits.withColumn("part", every_part).select(*cell, "part", "qid", "features")
+        return saved(search(refs.join(wanted, [*keys, "shell"]), asked, [*cell, "part"]), "candidates")
+
+    near = visit(homes.withColumn("shell", F.col("home")))
+    kth = F.get(F.sort_array(F.collect_list("distance")), F.lit(k - 1))
+    bounds = near.groupBy(*keys, "qid", "side").agg(kth.alias("kth")).groupBy(*keys, "qid")
+    # Without k rows on every side, any row may still be among the nearest.
+    bounds = bounds.agg(F.when(F.count("kth") == len(sides), F.max("kth") / (1 + epsilon)).alias("bound"))
+    asking = homes.join(bounds, [*keys, "qid"], "left").join(shells, keys)
+    room = F.col("bound") + F.lit(PRUNING_MARGIN) * (F.col("bound") + F.col("reach"))
+    within = (F.col("lo") - room <= F.col("reach")) & (F.col("reach") <= F.col("hi") + room)
+    others = asking.filter((F.col("shell") != F.col("home")) & F.coalesce(within, F.lit(True)))
+    return near.unionByName(visit(others.drop("bound", "lo", "hi")))
 
 
 def _expr_candidates(train, queries, keys, metric, sides):
@@ -288,13 +365,14 @@ def average_distances(
 
 def side_distances(
     tagged: DataFrame, keys: Sequence[str] = (), ks: Sequence[int] = (1,),
-    metric: str = "euclidean",
+    metric: str = "euclidean", **search,
 ) -> DataFrame:
     """keys, qid, k, dist_full, dist_half for every test row and each k.
 
     ``tagged`` has keys, ``id``, ``features``, ``split`` and ``in_half``.  Test
     rows query the train rows (side ``full``) and the half sample (``half``)
     in a single distance pass: the half sample is a subset of the train rows.
+    ``search`` goes to ``knn_candidates``.
     """
     keys = list(keys)
     kmax = max(ks)
@@ -304,7 +382,7 @@ def side_distances(
     queries = tagged.filter(F.col("split") == "test").select(
         *keys, F.col("id").alias("qid"), "features"
     )
-    cands = knn_candidates(train, queries, keys, kmax, metric, ["full", "half"])
+    cands = knn_candidates(train, queries, keys, kmax, metric, ["full", "half"], **search)
     inf = F.lit(float("inf"))
     if tuple(ks) == (1,):
         # One neighbour per side: a plain minimum, no ranking window.
@@ -359,7 +437,7 @@ def density_from_distances(dists: DataFrame, keys: Sequence[str], by_k: bool) ->
 
 
 def neighborhood_density(
-    tagged: DataFrame, keys: Sequence[str] = (), k: int = 1, metric: str = "euclidean"
+    tagged: DataFrame, keys: Sequence[str] = (), k: int = 1, metric: str = "euclidean", **search
 ) -> DataFrame:
     """keys, n_test, dist_full, dist_half, nd (absolute percent change).
 
@@ -367,7 +445,7 @@ def neighborhood_density(
     NULL distances.
     """
     keys = list(keys)
-    d = side_distances(tagged, keys, (k,), metric)
+    d = side_distances(tagged, keys, (k,), metric, **search)
     dens = density_from_distances(d, keys, by_k=False)
     if not keys:
         return dens

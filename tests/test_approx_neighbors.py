@@ -1,4 +1,4 @@
-"""The pivot-index search: true distances, ordered ranks, within 10% of exact."""
+"""The search of fewer shells: true distances, ordered ranks, within 10% of exact."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def test_indexed_search_keeps_the_bound(spark):
                               "set_id bigint, id bigint, features array<double>")
     q = spark.createDataFrame([(1, i, f) for i, f in queries],
                               "set_id bigint, qid bigint, features array<double>")
-    got = A.approx_knn_join(t, q, ["set_id"], 3, exact_limit=0).collect()
+    got = A.approx_knn_join(t, q, ["set_id"], 3, block=40).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r["qid"], []).append(r)
@@ -56,7 +56,7 @@ def test_approximate_density_within_bounds(spark):
     from labelgauge.operators import neighbors
 
     exact = neighbors.neighborhood_density(tagged, ["set_id"], k=1).first()
-    approx = A.approx_neighborhood_density(tagged, ["set_id"], k=1, exact_limit=0).first()
+    approx = A.approx_neighborhood_density(tagged, ["set_id"], k=1, block=40).first()
     assert approx["n_test"] == exact["n_test"]
     for c in ("dist_full", "dist_half"):
         assert exact[c] * (1 - 1e-12) <= approx[c] <= 1.1 * exact[c] * (1 + 1e-12)

@@ -107,3 +107,39 @@ def test_density_by_k_shares_one_pass(spark):
     assert close(one["nd"], k1["nd"])
     k3 = per_k.filter(F.col("k") == 3).first()
     assert k3["dist_full"] >= k1["dist_full"]
+
+
+@pytest.mark.parametrize("block", [1000, 40])
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_tied_neighbours_match_brute_force(spark, metric, block):
+    """Whole-number coordinates, so that most distances are tied; one block, then many shells."""
+    rnd = random.Random(block)
+    train = [(i * 37 % 1009, [float(rnd.randint(0, 3)) for _ in range(3)]) for i in range(500)]
+    train += [(2000 + i, [9.0, 9.0, 9.0]) for i in range(60)]
+    queries = [(j, [float(rnd.randint(0, 3)) for _ in range(3)]) for j in range(60)] + [(99, [9.0, 9.0, 9.0])]
+    t, q = _frames(spark, train, queries)
+    t = t.withColumn("all", F.lit(True)).withColumn("even", F.col("id") % 2 == 0)
+    cands = neighbors.knn_candidates(
+        t, q, ["set_id"], 4, metric, ["all", "even"], train_block=block, query_block=7, whole_blocks=1
+    )
+    got = {}
+    for r in neighbors.rank_candidates(cands, ["set_id"], 4).collect():
+        got.setdefault((r.set_id, r.qid, r.side), []).append((r["rank"], r.distance, r.nid))
+    dist = euclid if metric == "euclidean" else manhattan
+    for qid, f in queries:
+        for side, rows in (("all", train), ("even", [x for x in train if x[0] % 2 == 0])):
+            want = [(n, d, i) for n, (d, i) in enumerate(knn(f, rows, 4, dist), 1)]
+            assert sorted(got[1, qid, side]) == sorted(got[2, qid, side]) == want
+    if block == 1000:
+        assert cands.groupBy("set_id", "qid", "side").count().agg(F.max("count")).first()[0] == 4
+
+
+def test_far_shells_are_not_searched(spark):
+    rows = [(1, i, [float(i), 0.0]) for i in range(2000)]
+    t = spark.createDataFrame(rows, "set_id bigint, id bigint, features array<double>")
+    q = t.filter("id % 100 = 50").withColumnRenamed("id", "qid")
+    cands = neighbors.knn_candidates(t, q, ["set_id"], 2, train_block=50, query_block=5, whole_blocks=1)
+    # At most two rows for each query and block: its own shell and the one or two beside it.
+    assert cands.count() <= 20 * 2 * 3
+    got = neighbors.rank_candidates(cands, ["set_id"], 2).collect()
+    assert sorted((r.qid, r.nid) for r in got) == sorted((r.qid, r.qid + s) for r in q.collect() for s in (-1, 1))
