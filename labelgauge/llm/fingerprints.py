@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelgauge.llm.text import id_and_text
-from labelgauge.plans.lineage import scratch_path
+from labelgauge.plans.lineage import saved
 from labelgauge.sources.tables import read_table
 
 #: Up to so many characters, then up to the next full stop, at most twice as many, or a line's end.
 PARAGRAPH = r"[^\n]{1,120}[^\n.]{0,120}\.?\n?|\n"
-#: Documents for each range of ids whose order is found in one task.
-DOCUMENTS_PER_RANGE = 4000
+#: Rows that repeat an id, or have none, are told apart by so many characters when ranges are cut.
+BORDER = 60
 
 
 def with_fingerprint(frame: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -62,38 +62,31 @@ def likeness(a: str, b: str) -> Column:
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``: that of the next id, for the last id that of the first.
 
-    Ids are cut into equal stretches, each ordered by a task of its own; a
-    small table of the stretches' first documents links one to the next.
+    Spark cuts the documents into ranges of about equal size, whatever their
+    ids, and numbers them in order.  Within a range the next text is the next
+    row's; the last row of a range takes the first text of the range after it.
     """
-    named = id_and_text(docs)
-    found = named.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
-    count, low, high = found[0], found[1] or 0, found[2] or 0
-    width = max(1, (high - low + 1) * DOCUMENTS_PER_RANGE // max(1, count))
-    stretch = F.coalesce(F.floor((F.col("doc_id") - low) / F.lit(width)), F.lit(-1))
-    placed = named.withColumn("stretch", stretch)
-
-    # Written and read back, so that Spark knows how small it is.
-    path = scratch_path(docs.sparkSession, "stretches")
-    placed.groupBy("stretch").agg(F.min("doc_id").alias("first_id")).write.parquet(path)
-    ids = docs.sparkSession.read.parquet(path)
+    ordered = (
+        id_and_text(docs)
+        .repartitionByRange("doc_id", F.substring("text", 1, BORDER))
+        .sortWithinPartitions("doc_id", "text")
+    )
+    placed = saved(ordered.withColumn("place", F.monotonically_increasing_id()), "documents-in-order")
+    # The upper bits of a place name the range, the lower ones count its rows.
+    placed = placed.withColumn("stretch", F.shiftright("place", 33))
+
+    starts = saved(placed.filter(F.col("place") % (1 << 33) == 0).select("stretch", "text"), "first-texts")
     everywhere = Window.orderBy("stretch")
     onward = everywhere.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    links = ids.select(
-        F.col("stretch").alias("before"),
+    links = starts.select(
+        "stretch",
         F.lead("stretch").over(everywhere).alias("later"),
         F.first("stretch").over(onward).alias("start"),
-    ).select("before", F.coalesce("later", "start").alias("stretch"))
-    firsts = (
-        placed.join(ids, "stretch")
-        .filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
-        .groupBy("stretch")
-        .agg(F.min("text").alias("first_text"))
-        .join(links, "stretch")
-        .select(F.col("before").alias("stretch"), "first_text")
-    )
-    order = Window.partitionBy("stretch").orderBy("doc_id", "text")
+    ).select(F.col("stretch").alias("before"), F.coalesce("later", "start").alias("stretch"))
+    firsts = starts.join(links, "stretch").select(F.col("before").alias("stretch"), F.col("text").alias("first_text"))
+    following = F.lead("text").over(Window.partitionBy("stretch").orderBy("place"))
     return (
-        placed.withColumn("following", F.lead("text").over(order))
+        placed.withColumn("following", following)
         .join(firsts, "stretch", "left")
         .select("doc_id", "text", F.coalesce("following", "first_text").alias("next_text"))
     )

@@ -1,5 +1,9 @@
 """Fingerprints tell equal texts and locate edits; the next document follows by id."""
 
+import hashlib
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from labelgauge.llm import fingerprints
@@ -37,16 +41,50 @@ def test_likeness(spark):
     assert got == [1.0, 1.0, 0.5, 0.0]
 
 
-def test_every_document_gets_the_next_text(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_RANGE", 5)
-    ids = [None, 1, 2, 2, 3, 500, 501, 502, 9_000_000_000, *range(600, 660, 3)]
+@pytest.fixture()
+def many_ranges(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+CLUSTERED = [None, None, 1, 2, 2, 3, 500, 501, 502, 9_000_000_000, *range(600, 660, 3)]
+SCATTERED = [-(2**63), -(2**62), -5, 0, 1, 5 * 10**18, 9 * 10**18, 2**63 - 1]
+
+
+@pytest.mark.parametrize("ids", [CLUSTERED, SCATTERED, [1, 5, 9 * 10**18], [None] * 30])
+def test_every_document_gets_the_next_text(spark, many_ranges, ids):
     docs = spark.createDataFrame(
         [(i, None if i == 3 else f"text {k}", 1) for k, i in enumerate(ids)], "doc_id long, text string, stretch int"
     )
     rows = fingerprints.with_next_text(docs).collect()
-    order = sorted((-1 if r.doc_id is None else r.doc_id, r.text, r.next_text) for r in rows)
+    order = sorted(((r.doc_id is not None, r.doc_id or 0), r.text, r.next_text) for r in rows)
     assert [r[2] for r in order] == [r[1] for r in order[1:] + order[:1]]
     assert len(rows) == len(ids)
-    assert fingerprints.with_next_text(docs.limit(0)).collect() == []
-    one = fingerprints.with_next_text(docs.filter(F.col("doc_id") == 500)).collect()
-    assert [r.text for r in one] == [r.next_text for r in one]
+
+
+def test_next_text_of_none_and_of_one(spark):
+    docs = spark.createDataFrame([(500, "only")], "doc_id long, text string")
+    assert fingerprints.with_next_text(docs.filter(F.lit(False))).collect() == []
+    assert [(r.text, r.next_text) for r in fingerprints.with_next_text(docs).collect()] == [("only", "only")]
+
+
+def test_edited_texts_and_likeness_match_plain_python(spark, scratch):
+    texts = ["A first one.\nIts end.\n", None, "é𝄞 odd length", "A first one.\nAnother end.\n", "", "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = sorted(fingerprints.document_fingerprints(spark, scratch).collect())
+    texts = [t or "" for t in texts]
+
+    def like(a, b):
+        one, other = (set(re.findall(fingerprints.PARAGRAPH, t)) or {""} for t in (a, b))
+        return 1.0 if a == b else 2 * len(one & other) / (len(one) + len(other))
+
+    for row, text, later in zip(got, texts, texts[1:] + texts[:1]):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + later[:half]
+        assert row.n_chars == len(text)
+        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert (row.fingerprint == row.edited_fingerprint) == (text == edited)
+        assert (round(row.near_edited, 9), round(row.near_next, 9)) == (round(like(text, edited), 9), round(like(text, later), 9))
