@@ -35,6 +35,10 @@ SHARE = 1.5
 REPEATS = 2
 BLOCK_WORDS = 1 << 14
 BLOCKS_PER_SHARD = 256
+#: Blocks that one splitting tree deals, at most.
+TREE_BLOCKS = 1 << 29
+#: A word with the white space before it.
+SPACED_WORD = r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"
 #: A source's order is counted in 4096 stretches, by the first bits of a row's place.
 STRETCH_BITS = 12
 
@@ -60,8 +64,12 @@ def target_words(sizes: list[int], weights: list[int], total: float) -> list[flo
 
 def shard_blocks(quotas: list[int], shards: int, shard: int) -> list[range]:
     """The blocks of each source that the splitting tree deals to ``shard``."""
-    low, high = 0, shards
-    left, start = np.array(quotas, dtype=np.int64), np.zeros(len(quotas), dtype=np.int64)
+    # The draw takes fewer than a billion blocks, so a larger mix grows several trees side by side.
+    trees = -(-sum(quotas) // TREE_BLOCKS) or 1
+    tree = shard * trees // shards
+    low, high = (-(-n * shards // trees) for n in (tree, tree + 1))
+    start = np.array([q * tree // trees for q in quotas], dtype=np.int64)
+    left = np.array([q * (tree + 1) // trees for q in quotas], dtype=np.int64) - start
     while high - low > 1:
         middle = (low + high) // 2
         share = int(left.sum()) * (middle - low) // (high - low)
@@ -173,8 +181,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     whole = docs.select(_row_key(docs).alias("key"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
     # As a difference, the row number is no key of the join: the texts stay where their keys put them.
     mixed = whole.withColumn("nth", _nth()).join(takes, "key").filter(F.col("nth") - F.col("number") == 0)
-    words = F.split(F.btrim(F.col("doc.text"), F.lit(SPACE)), SPACE_RUN)
-    cut = F.array_join(F.slice(words, F.lit(1), F.col("take.words").cast("int")), " ")
+    words = F.regexp_extract_all("doc.text", F.lit(SPACED_WORD))
+    cut = F.array_join(F.slice(words, F.lit(1), F.col("take.words").cast("int")), "")
     text = F.when(F.col("take.words") < F.col("size"), cut).otherwise(F.col("doc.text"))
     return (
         mixed.repartition("take.shard")

@@ -14,13 +14,32 @@ def test_excess_is_reshared_by_weight():
     assert mixing.target_words([], [], 0) == []
 
 
-def test_tree_deals_every_block_once():
+@pytest.mark.parametrize("tree_blocks", [1 << 29, 40])
+def test_trees_deal_every_block_once(monkeypatch, tree_blocks):
+    monkeypatch.setattr(mixing, "TREE_BLOCKS", tree_blocks)
     quotas, shards = [70, 0, 31, 9], 7
     dealt = [mixing.shard_blocks(quotas, shards, s) for s in range(shards)]
     for source, quota in enumerate(quotas):
         assert sorted(b for own in dealt for b in own[source]) == list(range(quota))
     sizes = [sum(map(len, own)) for own in dealt]
-    assert max(sizes) - min(sizes) <= 2
+    assert max(sizes) - min(sizes) <= (2 if tree_blocks > sum(quotas) else 20)
+
+
+def test_billions_of_blocks():
+    quotas = [3 * 10**9 + 7, 10**9, 5]
+    shards = sum(quotas) // mixing.BLOCKS_PER_SHARD
+    for shard in (0, shards // 3, shards - 1):
+        own = mixing.shard_blocks(quotas, shards, shard)
+        assert abs(sum(map(len, own)) - mixing.BLOCKS_PER_SHARD) < 20
+    assert [r.stop for r in mixing.shard_blocks(quotas, shards, shards - 1)] == quotas
+
+
+def test_a_cut_document_keeps_its_line_breaks(spark):
+    text = "\n".join(f"line {i}\tof  several" for i in range(50))
+    docs = spark.createDataFrame([(0, text, "a"), (1, text, "b"), (2, text, "b")], "doc_id long, text string, source string")
+    mixed = [r.text for r in mixing.mix_documents(docs).collect()]
+    assert any(len(t) < len(text) for t in mixed)
+    assert all(text.startswith(t) for t in mixed)
 
 
 @pytest.fixture(scope="module")
