@@ -1,8 +1,9 @@
 """Licences of files: from their own statements, else from the nearest directory that has one.
 
-Every sentence of a text that speaks of a licence is compared with the
-templates by the cosine of sparse TF-IDF vectors; the best match at or above
-``SIMILARITY`` is the file's own licence.  Licence files (LICENSE, COPYING and
+Every block of a text (lines up to an empty one), line and sentence that speaks
+of a licence is compared with the templates by the cosine of sparse TF-IDF
+vectors: headers, titles and grants of licence texts, identifier lines and short
+statements.  The best match at or above ``SIMILARITY`` is the file's own licence.  Licence files (LICENSE, COPYING and
 the like) pass theirs on to all files below their directory that have none; the
 nearest such directory counts.  Inheritance is worked out per directory, so a
 root that holds every file is joined once for each directory and not for each file.
@@ -22,9 +23,12 @@ from collections import Counter, defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelgauge.plans.lineage import saved
+
 SIMILARITY = 0.6
 
-#: Wordings by which texts name their licence.
+#: Wordings by which files state their licence: short statements, identifier
+#: lines, the standard headers of source files, titles and grants of licence texts.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -42,10 +46,77 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "Subject to the terms of the Mozilla Public License, version 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("CC-BY-4.0", "SPDX-License-Identifier: CC-BY-4.0"),
+    ("CC-BY-NC-4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"),
+    ("CC-BY-SA-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"),
+    ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
+    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-only"),
+    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
+    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("AGPL-3.0", "SPDX-License-Identifier: AGPL-3.0-only"),
+    ("AGPL-3.0", "SPDX-License-Identifier: AGPL-3.0-or-later"),
+    ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1-only"),
+    ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1-or-later"),
+    ("LGPL-3.0", "SPDX-License-Identifier: LGPL-3.0-only"),
+    ("LGPL-3.0", "SPDX-License-Identifier: LGPL-3.0-or-later"),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("MPL-2.0", "SPDX-License-Identifier: MPL-2.0"),
+    ("Unlicense", "SPDX-License-Identifier: Unlicense"),
+    (
+        "GPL-2.0",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "GPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version.",
+    ),
+    (
+        "AGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ),
+    (
+        "LGPL-2.1",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version.",
+    ),
+    (
+        "LGPL-3.0",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 )
 
 _SPEAKS_OF_ONE = r"(?i)licen[sc]e|permission|redistribut|public domain|mozilla public"
 _SENTENCE_END = r"\n|(?<=[.;:])[\x20\x09-\x0D]"
+#: A line that holds nothing but comment marks ends a block.
+_BLOCK_END = r"\n[\x20\x09-\x0D#*/;-]*\n"
+#: What is compared: blocks, lines and sentences.
+PART_ENDS = (_BLOCK_END, r"\n", _SENTENCE_END)
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)?"
 _LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-][a-z0-9.-]*)?$"
 
@@ -75,8 +146,9 @@ def own_licenses(files: DataFrame) -> DataFrame:
     spark = files.sparkSession
     rows, other = template_terms()
     templates = spark.createDataFrame(rows, "term string, template int, name string, idf double, weight double")
-    sentences = F.filter(F.split("text", _SENTENCE_END), lambda x: x.rlike(_SPEAKS_OF_ONE))
-    said = files.filter(F.col("text").rlike(_SPEAKS_OF_ONE)).select("row", F.posexplode(sentences).alias("at", "said"))
+    parts = [F.filter(F.split("text", end), lambda x: x.rlike(_SPEAKS_OF_ONE)) for end in PART_ENDS]
+    parts = F.array_distinct(F.concat(*parts))
+    said = files.filter(F.col("text").rlike(_SPEAKS_OF_ONE)).select("row", F.posexplode(parts).alias("at", "said"))
     terms = said.select("row", "at", F.explode(F.regexp_extract_all(F.lower("said"), F.lit(f"({_TERM})"))).alias("term"))
     terms = terms.groupBy("row", "at", "term").agg(F.count("*").alias("n"))
 
@@ -106,7 +178,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     file nor a directory above it has one.
     """
     named = files.select("path", F.coalesce("text", F.lit("")).alias("text")).filter("path IS NOT NULL")
-    own = own_licenses(named.withColumnRenamed("path", "row")).withColumnRenamed("row", "path")
+    own = saved(own_licenses(named.withColumnRenamed("path", "row")), "stated-licences").withColumnRenamed("row", "path")
     is_licence_file = F.element_at(F.split("path", "/"), -1).rlike(_LICENCE_FILE)
     licensed = (
         own.filter(is_licence_file)

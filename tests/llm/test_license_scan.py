@@ -47,10 +47,52 @@ def test_scores_match_a_plain_cosine(spark):
     idf = lambda t: math.log((len(every) + 1) / max(1, sum(t in e for e in every)))
     dot = lambda a, b: sum(n * b[t] * idf(t) ** 2 for t, n in a.items())
     said = [t for _, t in TEMPLATES] + [f"{t} and of another license license" for _, t in TEMPLATES]
+    parts = lambda t: {p for end in license_scan.PART_ENDS for p in re.split(end, t)}
+    speaks = lambda p: re.search(license_scan._SPEAKS_OF_ONE, p)
     files = spark.createDataFrame(list(enumerate(said)), "row long, text string")
     got = {r.row: (r.license, r.score) for r in license_scan.own_licenses(files).collect()}
     for i, text in enumerate(said):
-        own = terms(text)
-        score, name = min((-round(dot(own, e) / math.sqrt(dot(own, own) * dot(e, e)), 9), n) for e, (n, _) in zip(every, TEMPLATES))
+        score, name = min(
+            (-round(dot(own, e) / math.sqrt(dot(own, own) * dot(e, e)), 9), n)
+            for own in map(terms, filter(speaks, parts(text)))
+            for e, (n, _) in zip(every, TEMPLATES)
+        )
         assert got.get(i, (None, 0))[0] == (name if -score >= SIMILARITY else None)
         assert i not in got or abs(got[i][1] + score) < 1e-6
+
+
+GPL_HEADER = """# Copyright (C) 2020 The authors
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+import os
+"""
+TITLE = """                    GNU GENERAL PUBLIC LICENSE
+                       Version {}
+
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+"""
+STATED = {
+    "// SPDX-License-Identifier: MIT\nint main() {}": "MIT",
+    "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+    "# SPDX-License-Identifier: Apache-2.0\n\nimport os": "Apache-2.0",
+    "# SPDX-License-Identifier: Other-1.1": None,
+    GPL_HEADER.format(3): "GPL-3.0",
+    GPL_HEADER.format(2): "GPL-2.0",
+    GPL_HEADER.format("2.1").replace("GNU", "GNU Lesser"): "LGPL-2.1",
+    GPL_HEADER.format(3).replace("GNU", "GNU Affero"): "AGPL-3.0",
+    TITLE.format("2, June 1991"): "GPL-2.0",
+    TITLE.format("3, 29 June 2007"): "GPL-3.0",
+    "It mentions the GNU General Public License in passing.": None,
+}
+
+
+def test_headers_titles_and_identifiers(spark):
+    files = spark.createDataFrame(list(enumerate(STATED)), "row long, text string")
+    got = {r.row: r.license for r in license_scan.own_licenses(files).collect()}
+    assert [got.get(i) for i in range(len(STATED))] == list(STATED.values())
