@@ -89,12 +89,24 @@ TEMPLATES = (
         "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
         "(at your option) any later version.",
     ),
+    (
+        "LGPL-2.1",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+        "(at your option) any later version.",
+    ),
     (
         "LGPL-3.0",
         "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
         "your option) any later version.",
     ),
+    (
+        "LGPL-3.0",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+        "your option) any later version.",
+    ),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "

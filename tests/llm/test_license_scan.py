@@ -85,6 +85,8 @@ STATED = {
     GPL_HEADER.format(3): "GPL-3.0",
     GPL_HEADER.format(2): "GPL-2.0",
     GPL_HEADER.format("2.1").replace("GNU", "GNU Lesser"): "LGPL-2.1",
+    GPL_HEADER.format(3).replace("GNU", "GNU Lesser"): "LGPL-3.0",
+    GPL_HEADER.format("2.1").replace("GNU", "GNU Lesser").replace("program", "library"): "LGPL-2.1",
     GPL_HEADER.format(3).replace("GNU", "GNU Affero"): "AGPL-3.0",
     TITLE.format("2, June 1991"): "GPL-2.0",
     TITLE.format("3, 29 June 2007"): "GPL-3.0",
