@@ -22,7 +22,7 @@ from labelgauge.operators import neighbors as N
 
 EPSILON = 0.1
 #: Smaller blocks than those of the exact join make thinner shells, of which more are left out.
-BLOCK = 2048
+BLOCK = 16_384
 
 
 def approx_knn_join(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,29 @@ def test_far_shells_are_not_searched(spark):
     assert cands.count() <= 20 * 2 * 3
     got = neighbors.rank_candidates(cands, ["set_id"], 2).collect()
     assert sorted((r.qid, r.nid) for r in got) == sorted((r.qid, r.qid + s) for r in q.collect() for s in (-1, 1))
+
+
+def test_rows_are_copied_once_for_each_large_block(spark):
+    t = spark.range(3000).select(F.lit(1).alias("set_id"), "id", F.array(F.rand(1), F.rand(2)).alias("features"))
+    q = t.withColumnRenamed("id", "qid")
+    plan = neighbors.cell_plan(t, q, ["set_id"], neighbors.TRAIN_BLOCK, neighbors.QUERY_BLOCK)
+    refs, queries, _ = neighbors.blocked_sides(t, q, ["set_id"], plan)
+    assert (refs.count(), queries.count()) == (3000, 3000)
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+@pytest.mark.parametrize("offset", [0.0, 1e9, 1e200])
+def test_rough_distances_lose_no_neighbour(metric, offset):
+    """Copies of queries, tied distances and large offsets, over several tiles."""
+    rnd = np.random.default_rng(7)
+    t = rnd.integers(0, 12, (2500, 4)).astype(float)
+    q = rnd.integers(0, 12, (300, 4)).astype(float)
+    t[:50] = q[:50]
+    t[:, 0] += offset
+    q[:, 0] += offset
+    row, near, distance = neighbors._nearest(q, t, np.arange(len(t)), 3, metric, True)
+    for i, x in enumerate(q):
+        exact = np.abs(t - x).sum(axis=1) if metric == "manhattan" else np.sqrt(np.square(t - x).sum(axis=1))
+        want = [j for j in np.lexsort((np.arange(len(t)), exact)) if exact[j] > 0][:3]
+        assert sorted(near[row == i]) == sorted(want)
+        assert np.allclose(np.sort(distance[row == i]), exact[want], rtol=1e-12)
