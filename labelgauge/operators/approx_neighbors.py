@@ -4,12 +4,11 @@ The reported neighbour at rank r is always a true non-identical row at its
 true distance, and that distance is at most ``(1 + epsilon)`` times the exact
 distance at rank r.
 
-The search is the exact join's (``neighbors``): a query looks into its own shell
-of reference rows, takes ``U``, its k-th distance there, and then visits the
-shells that may hold a nearer row.  Here it visits only those that may hold a row
-nearer than ``U / (1 + epsilon)``.  If a true neighbour of rank r is missed by
-that, the exact r-th distance is at least ``U / (1 + epsilon)``, while the
-reported one is at most ``U``.
+The search is the exact join's (``neighbors``): a query knows ``U``, its k-th distance
+so far, and compares only rows that may be nearer.  Here it compares only those that
+may be nearer than ``U / (1 + epsilon)``.  If a true neighbour of rank r is missed by
+that, the exact r-th distance is at least ``U / (1 + epsilon)``, while the reported
+one is at most ``U``.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from labelgauge.operators import neighbors as N
 
 EPSILON = 0.1
-#: Smaller blocks than those of the exact join make thinner shells, of which more are left out.
+#: Smaller blocks than those of the exact join, so that a query's bound is tight before most rows are read.
 BLOCK = 16_384
 
 

@@ -154,6 +154,33 @@ def test_rows_are_copied_once_for_each_large_block(spark):
     assert (refs.count(), queries.count()) == (3000, 3000)
 
 
+def test_rows_are_not_copied_for_several_blocks(spark, monkeypatch):
+    """Stored rows are read where they lie, so what is written does not grow with the number of blocks."""
+    dealt = []
+    monkeypatch.setattr(neighbors, "blocked_sides", lambda *sides: dealt.append(sides))
+    train, queries = _data(seed=8)
+    t, q = _frames(spark, train, queries)
+    got = neighbors.rank_candidates(neighbors.knn_candidates(t, q, ["set_id"], 2, train_block=100, query_block=9), ["set_id"], 2)
+    want = {(s, j, i, round(d, 9)) for s in (1, 2) for j, f in queries for d, i in knn(f, train, 2)}
+    assert {(r.set_id, r.qid, r.nid, round(r.distance, 9)) for r in got.collect()} == want
+    assert not dealt
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_rows_passed_over_hold_no_neighbour(metric):
+    """Several tiles in order of their distance from a pivot, with and without a bound that is known before."""
+    rnd = np.random.default_rng(4)
+    pivot = np.array([1.0, 2.0])
+    t, q = rnd.normal(size=(5000, 2)), rnd.normal(size=(600, 2))
+    t, q = (x[np.argsort(neighbors._distances(x, pivot, metric))] for x in (t, q))
+    reach = tuple(neighbors._distances(x, pivot, metric) for x in (q, t))
+    exact = np.array([np.sort(neighbors._distances(x[None], t, metric))[:3] for x in q])
+    for limit in (None, exact[:, 2]):
+        row, _, distance = neighbors._nearest(q, t, np.arange(len(t)), 3, metric, True, limit, reach)
+        at = np.lexsort((distance, row))
+        assert np.allclose(distance[at].reshape(-1, 3), exact, rtol=1e-12)
+
+
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
 @pytest.mark.parametrize("offset", [0.0, 1e9, 1e200])
 def test_rough_distances_lose_no_neighbour(metric, offset):
