@@ -253,7 +253,7 @@ def _query_blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.T
 
     def by_dataset(held: list[pa.RecordBatch]) -> Iterator[pa.Table]:
         table = pa.Table.from_batches(held).combine_chunks()
-        number = table.column("dataset").to_numpy()
+        number = table.column("_dataset").to_numpy()
         edges = [0, *(np.flatnonzero(np.diff(number)) + 1), len(number)]
         for start, stop in zip(edges, edges[1:]):
             rows = table.slice(start, stop - start)
@@ -284,14 +284,14 @@ def _stored_search(
     own label and those with another.
     """
     arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
-    columns = ["id", "features", "reach", *(["label"] if by_label else sides)]
+    columns = ["id", "features", "_reach", *(["label"] if by_label else sides)]
 
     def stored_parts(store: pds.Dataset, number: int, reach: np.ndarray) -> list[tuple[float, float, pds.Fragment]]:
         """Least and largest distance from the pivot of the parts that hold a dataset, those around ``reach`` first."""
         parts = []
         for file in store.get_fragments():
-            for part in file.split_by_row_group(pds.field("dataset") == number, store.schema):
-                span = part.row_groups[0].statistics.get("reach", {"min": -np.inf, "max": np.inf})
+            for part in file.split_by_row_group(pds.field("_dataset") == number, store.schema):
+                span = part.row_groups[0].statistics.get("_reach", {"min": -np.inf, "max": np.inf})
                 parts.append((span["min"], span["max"], part))
         return sorted(parts, key=lambda p: (max(p[0] - reach[-1], reach[0] - p[1], 0.0), p[0]))
 
@@ -309,16 +309,16 @@ def _stored_search(
             yield np.arange(queries.num_rows), np.flatnonzero(member == value), on
 
     def search(store: pds.Dataset, queries: pa.Table) -> pa.Table:
-        q, at = _matrix(queries.column("features"), queries.num_rows), queries.column("reach").to_numpy()
-        number = queries.column("dataset")[0].as_py()
+        q, at = _matrix(queries.column("features"), queries.num_rows), queries.column("_reach").to_numpy()
+        number = queries.column("_dataset")[0].as_py()
         most = min(train_block, BLOCK_VALUES // max(1, q.shape[1]))
         kth = np.full((len(sides), len(q)), np.inf)
         rows, distances = ([np.zeros(0, kind) for _ in sides] for kind in (np.int64, float))
         ids = [pa.array([], arrow_schema.field("nid").type) for _ in sides]
 
         def compare(parts: list[pa.Table]) -> None:
-            refs = pa.concat_tables(parts).sort_by("reach").combine_chunks()
-            t, near = _matrix(refs.column("features"), refs.num_rows), refs.column("reach").to_numpy()
+            refs = pa.concat_tables(parts).sort_by("_reach").combine_chunks()
+            t, near = _matrix(refs.column("features"), refs.num_rows), refs.column("_reach").to_numpy()
             nid = refs.column("id").combine_chunks().cast(arrow_schema.field("nid").type)
             order = np.unique(nid.to_numpy(zero_copy_only=False), return_inverse=True)[1]
             # Each side takes the best of its parts.
@@ -343,7 +343,7 @@ def _stored_search(
         for lo, hi, part in stored_parts(store, number, at):
             if not _within(at, kth.max(axis=0), lo, hi, epsilon).any():
                 continue
-            held.append(part.to_table(columns=columns, filter=pds.field("dataset") == number, schema=store.schema))
+            held.append(part.to_table(columns=columns, filter=pds.field("_dataset") == number, schema=store.schema))
             n += held[-1].num_rows
             if n >= most:
                 compare(held)
@@ -423,20 +423,20 @@ def _finite() -> Column:
 
 
 def _reach(metric: str) -> Column:
-    return (euclidean if metric == "euclidean" else manhattan)("features", "pivot").alias("reach")
+    return (euclidean if metric == "euclidean" else manhattan)("features", "_pivot").alias("_reach")
 
 
 def _pivots(rows: DataFrame, keys: list[str]) -> DataFrame:
     """keys, pivot, dataset: one of the ``rows`` of each dataset, and a number for the dataset."""
-    pivots = rows.groupBy(*keys).agg(F.min_by("features", F.xxhash64("features")).alias("pivot"))
-    return saved(pivots.withColumn("dataset", F.monotonically_increasing_id()), "pivots")
+    pivots = rows.groupBy(*keys).agg(F.min_by("features", F.xxhash64("features")).alias("_pivot"))
+    return saved(pivots.withColumn("_dataset", F.monotonically_increasing_id()), "pivots")
 
 
 def _stored_rows(rows: DataFrame, pivots: DataFrame, keys: list[str], more: list[str], metric: str) -> tuple[str, DataFrame]:
     """Stores keys, id, features, the columns ``more``, dataset and reach in the order that the search reads them in."""
     folder = scratch_path(rows.sparkSession, "reference-rows")
-    placed = rows.filter(_finite()).join(pivots, keys).select(*keys, "id", "features", *more, "dataset", _reach(metric))
-    placed.sortWithinPartitions("dataset", "reach").write.option("parquet.block.size", STORED_BYTES).parquet(folder)
+    placed = rows.filter(_finite()).join(pivots, keys).select(*keys, "id", "features", *more, "_dataset", _reach(metric))
+    placed.sortWithinPartitions("_dataset", "_reach").write.option("parquet.block.size", STORED_BYTES).parquet(folder)
     return folder, rows.sparkSession.read.parquet(folder)
 
 
@@ -461,7 +461,7 @@ def nearest_by_label(points: DataFrame, keys: Sequence[str], metric: str = "eucl
     keys, sides = list(keys), ["own", "other"]
     folder, rows = _stored_rows(points, _pivots(points.filter(_finite()), keys), keys, ["label"], metric)
     out_schema = _candidate_schema(rows, keys, rows.schema["id"].dataType)
-    asking = rows.withColumnRenamed("id", "qid").sortWithinPartitions("dataset", "reach")
+    asking = rows.withColumnRenamed("id", "qid").sortWithinPartitions("_dataset", "_reach")
     search = _stored_search(folder, keys, sides, 1, metric, out_schema, by_label=True)
     return saved(asking.mapInArrow(search, out_schema), "candidates")
 
@@ -522,11 +522,11 @@ def knn_candidates(
     search_stored = _stored_search(
         folder, keys, sides, k, metric, out_schema, skip_identical, epsilon, train_block, query_block
     )
-    asking = queries.join(pivots, keys).select(*keys, "qid", "features", "dataset", _reach(metric))
+    asking = queries.join(pivots, keys).select(*keys, "qid", "features", "_dataset", _reach(metric))
     tasks = max(STORED_TASKS * train.sparkSession.sparkContext.defaultParallelism, -(-queries.count() // query_block))
     # The last column parts queries that lie at the same distance from the pivot.
-    ranges = asking.repartitionByRange(tasks, "dataset", "reach", F.xxhash64("qid"))
-    return saved(ranges.sortWithinPartitions("dataset", "reach").mapInArrow(search_stored, out_schema), "candidates")
+    ranges = asking.repartitionByRange(tasks, "_dataset", "_reach", F.xxhash64("qid"))
+    return saved(ranges.sortWithinPartitions("_dataset", "_reach").mapInArrow(search_stored, out_schema), "candidates")
 
 
 def _expr_candidates(train, queries, keys, metric, sides):
