@@ -18,6 +18,9 @@ triangle inequality, a row whose distance from the pivot differs from the query'
 more than the k-th distance found so far cannot be nearer, so such rows are neither
 compared nor, where they are stored together, read.  What is written grows with the
 rows, not with the pairs of blocks.
+
+Boxes.  Rows that are in memory are compared in groups that lie near together, and a
+query passes over groups whose box is further away than its k-th distance so far.
 """
 
 from __future__ import annotations
@@ -155,15 +158,50 @@ def _within(reach: np.ndarray, bound: np.ndarray, lo: float, hi: float, epsilon:
     return ~((hi < reach - room) | (lo > reach + room))
 
 
+def _near_together(x: np.ndarray, size: int) -> np.ndarray:
+    """An order of the rows of ``x`` in which each run of ``size`` rows lies in a small box."""
+    order, parts = np.arange(len(x)), [(0, len(x))]
+    while parts:
+        start, stop = parts.pop()
+        runs = -(-(stop - start) // size)
+        if runs < 2:
+            continue
+        own = order[start:stop]
+        inside = x[own]
+        # Halves, as the difference of large coordinates could overflow.
+        widest = np.argmax(inside.max(axis=0) / 2 - inside.min(axis=0) / 2)
+        half = runs // 2 * size
+        order[start:stop] = own[np.argpartition(inside[:, widest], half)]
+        parts += [(start, start + half), (start + half, stop)]
+    return order
+
+
+def _least_distance(q: np.ndarray, lo: np.ndarray, hi: np.ndarray, metric: str) -> np.ndarray:
+    """How far each row of ``q`` is at least from the rows in each of the boxes from ``lo`` to ``hi``."""
+    total = np.zeros((len(q), len(lo)))
+    for x, least, most in zip(q.T[:, :, None], lo.T, hi.T):
+        gap = np.maximum(np.maximum(least - x, x - most), 0)
+        total += gap if metric == "manhattan" else gap * gap
+    return total if metric == "manhattan" else np.sqrt(total)
+
+
 def _nearest(
     q: np.ndarray, t: np.ndarray, order: np.ndarray, k: int, metric: str, skip_identical: bool,
     limit: np.ndarray | None = None, reach: tuple[np.ndarray, np.ndarray] | None = None, epsilon: float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, reference row and distance of the ``k`` nearest rows of each query, tied ones by least ``order``.
 
-    Rows further than ``limit`` from a query may be left out.  ``reach`` has the distances of
-    ``q`` and ``t`` from one pivot, both ascending, to pass over rows that cannot be near.
+    Rows further than ``limit`` from a query may be left out.  Rows that lie near together
+    are compared together, and a query passes over those whose box is too far from it.
+    ``reach`` has the distances of ``q`` and ``t`` from one pivot, by which it passes over more.
     """
+    asked, there = _near_together(q, TILE[0]), _near_together(t, TILE[1])
+    q, t, order = q[asked], t[there], order[there]
+    starts = np.arange(0, len(t), TILE[1])
+    lo, hi = np.minimum.reduceat(t, starts), np.maximum.reduceat(t, starts)
+    if reach is not None:
+        away, near = reach[0][asked], reach[1][there]
+        inner, outer = np.minimum.reduceat(near, starts), np.maximum.reduceat(near, starts)
     rough, error = _estimate(q, t, metric)
     power = 1 if metric == "manhattan" else 2
     pairs = max(1, CHUNK_ELEMENTS // max(1, q.shape[1]))
@@ -171,24 +209,27 @@ def _nearest(
     for i in range(0, len(q), TILE[0]):
         rows = slice(i, i + TILE[0])
         queries, off = q[rows], error[rows]
-        bound = np.full(len(queries), np.inf) if limit is None else limit[rows] ** power
-        starts = np.arange(0, len(t), TILE[1])
-        if reach is not None:
-            away, lo, hi = reach[0][rows], reach[1][starts], reach[1][np.minimum(starts + TILE[1], len(t)) - 1]
-            starts = starts[np.argsort(np.maximum(lo - away[-1], away[0] - hi), kind="stable")]
+        bound = np.full(len(queries), np.inf) if limit is None else limit[asked[rows]] ** power
+        least = _least_distance(queries, lo, hi, metric)
         r, c, d = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        for j in starts:
-            if reach is not None and not _within(away, bound ** (1 / power), lo[j // TILE[1]], hi[j // TILE[1]], epsilon).any():
+        for n in np.argsort(least.sum(axis=0), kind="stable"):
+            room = bound ** (1 / power)
+            may = least[:, n] <= room / (1 + epsilon) * (1 + PRUNING_MARGIN)
+            if reach is not None:
+                may &= _within(away[rows], room, inner[n], outer[n], epsilon)
+            asking = np.flatnonzero(may)
+            if not asking.size:
                 continue
-            tile = rough(rows, slice(j, j + TILE[1]))
+            j = starts[n]
+            tile = rough(i + asking, slice(j, j + TILE[1]))
             minima = _minima(tile, k)
             # Most queries find nothing nearer in most tiles.
-            asking = np.flatnonzero(minima.min(axis=1) <= (bound + off) * (1 + PRUNING_MARGIN))
-            if not asking.size:
+            nearer = np.flatnonzero(minima.min(axis=1) <= (bound + off)[asking] * (1 + PRUNING_MARGIN))
+            if not nearer.size:
                 continue
-            tile, near = tile[asking], off[asking]
-            bound[asking] = np.minimum(bound[asking], _kth_bound(tile, minima[asking], k, near, skip_identical))
-            at = np.flatnonzero(tile <= ((bound[asking] + near) * (1 + PRUNING_MARGIN))[:, None])
+            asking, tile, minima = asking[nearer], tile[nearer], minima[nearer]
+            bound[asking] = np.minimum(bound[asking], _kth_bound(tile, minima, k, off[asking], skip_identical))
+            at = np.flatnonzero(tile <= ((bound + off)[asking] * (1 + PRUNING_MARGIN))[:, None])
             for start in range(0, at.size, pairs):
                 row, column = np.divmod(at[start:start + pairs], tile.shape[1])
                 row = asking[row]
@@ -201,7 +242,7 @@ def _nearest(
             np.maximum.at(furthest, r, d)
             full = np.bincount(r, minlength=len(queries)) >= k
             bound = np.where(full, np.minimum(bound, furthest**power), bound)
-        found.append((i + r, c, d))
+        found.append((asked[i + r], there[c], d))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 

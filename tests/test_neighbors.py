@@ -181,6 +181,31 @@ def test_rows_passed_over_hold_no_neighbour(metric):
         assert np.allclose(distance[at].reshape(-1, 3), exact, rtol=1e-12)
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_rows_as_far_from_the_pivot_are_passed_over(metric, monkeypatch):
+    """Rows on a ring around the pivot: their distances from it tell none apart, the boxes they lie in do."""
+    rnd = np.random.default_rng(9)
+    angle = [rnd.uniform(0, 2 * np.pi, n) for n in (3000, 20_000)]
+    q, t = (np.column_stack([np.cos(a), np.sin(a)]) for a in angle)
+    compared, estimate = [], neighbors._estimate
+
+    def counted(*sides):
+        rough, error = estimate(*sides)
+
+        def measured(i, j):
+            compared.append(rough(i, j))
+            return compared[-1]
+
+        return measured, error
+
+    monkeypatch.setattr(neighbors, "_estimate", counted)
+    reach = tuple(np.ones(len(x)) for x in (q, t))
+    row, _, distance = neighbors._nearest(q, t, np.arange(len(t)), 1, metric, True, None, reach)
+    exact = [neighbors._distances(x[None], t, metric).min() for x in q]
+    assert np.allclose(distance[np.argsort(row)], exact, rtol=1e-12)
+    assert sum(x.size for x in compared) < len(q) * len(t) / 4
+
+
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
 @pytest.mark.parametrize("offset", [0.0, 1e9, 1e200])
 def test_rough_distances_lose_no_neighbour(metric, offset):
