@@ -193,6 +193,17 @@ def _finish_greedy(pdf):
     return res
 
 
+def rows_by_feature(masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """keys, feature, kept, before: rows inside on each feature and all rows of ``masks`` (keys, inside, cnt).
+
+    Every column is a number, so tasks add the rows up as they read them and sort none.
+    """
+    flags = masks.select(*keys, "cnt", F.posexplode("inside").alias("feature", "flag"))
+    return flags.groupBy(*keys, "feature").agg(
+        F.sum(F.when(F.col("flag"), F.col("cnt")).otherwise(0)).alias("kept"), F.sum("cnt").alias("before")
+    )
+
+
 def greedy_feature_order(
     df: DataFrame,
     bounds: DataFrame,
@@ -214,8 +225,9 @@ def greedy_feature_order(
     The rounds run as distributed jobs while a dataset's folded state is
     large; once it holds at most ``local_limit`` masks (rounds shrink it
     fast) the dataset's remaining rounds run in one task, so a wide dataset
-    does not pay one Spark job per feature.  Each distributed round's state
-    is checkpointed to cut lineage.
+    does not pay one Spark job per feature.  What a round knows of a dataset
+    as a whole stands in a table of its own, one row per dataset, so that
+    masks are only counted.  Each round's state is checkpointed to cut lineage.
     """
     keys = list(keys)
     if not keys:
@@ -223,16 +235,14 @@ def greedy_feature_order(
         b = bounds.withColumn("_one", F.lit(0))
         out = greedy_feature_order(one, b, ["_one"], local_limit)
         return out.drop("_one")
-    masks = (
+    state = _checkpointed(
         inside_mask(df, bounds, keys)
         .groupBy(*keys, "inside")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    totals = masks.groupBy(*keys).agg(
+    sets = state.groupBy(*keys).agg(
         F.sum("cnt").alias("n_total"), F.max(F.size("inside")).alias("d")
-    )
-    joined = masks.join(totals, keys)
-    state = _checkpointed(joined.withColumn("used", F.array().cast("array<int>")))
+    ).withColumn("used", F.array().cast("array<int>"))
     wk = Window.partitionBy(*keys)
     results: list[DataFrame] = []
     renamed = {k: f"k_{k}" for k in keys}
@@ -243,8 +253,9 @@ def greedy_feature_order(
     )
     while True:
         sizes = state.groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
-        small = F.broadcast(sizes.filter(F.col("m") <= local_limit).select(*keys))
-        local = state.join(small, keys, "left_semi").select(
+        sets = _checkpointed(sets.join(sizes, keys))
+        small = F.broadcast(sets.filter(F.col("m") <= local_limit).drop("m"))
+        local = state.join(small, keys).select(
             *[F.col(k).alias(renamed[k]) for k in keys], "inside", "cnt", "n_total", "d", "used"
         )
         finished = local.groupBy(*renamed.values()).applyInPandas(_finish_greedy, local_schema)
@@ -252,27 +263,18 @@ def greedy_feature_order(
             *[F.col(renamed[k]).alias(k) for k in keys], "step", "feature", "n_remaining",
             "n_total",
         ))
-        state = state.join(small, keys, "left_anti")
-        if not state.take(1):
+        large = sets.filter(F.col("m") > local_limit).drop("m")
+        if not large.take(1):
             break
-        ex = state.select(
-            *keys, "n_total", "d", "used", "cnt",
-            F.posexplode("inside").alias("feature", "flag"),
-        ).filter(~F.array_contains(F.col("used"), F.col("feature").cast("int")))
-        per_feature = ex.groupBy(*keys, "feature").agg(
-            F.sum(F.when(F.col("flag"), F.col("cnt")).otherwise(0)).alias("kept"),
-            F.sum("cnt").alias("before"),
-            F.first("n_total").alias("n_total"),
-            F.first("d").alias("d"),
-            F.first("used").alias("used"),
+        state = state.join(F.broadcast(large.select(*keys)), keys, "left_semi")
+        free = rows_by_feature(state, keys).join(F.broadcast(large), keys).filter(
+            ~F.array_contains(F.col("used"), F.col("feature"))
         )
         best = _checkpointed(
-            per_feature.withColumn("rk", F.row_number().over(wk.orderBy("kept", "feature")))
+            free.withColumn("rk", F.row_number().over(wk.orderBy("kept", "feature")))
             .filter(F.col("rk") == 1)
             .select(
-                *keys,
-                F.col("feature").cast("int").alias("feature"),
-                "kept", "before", "n_total", "d", "used",
+                *keys, "feature", "kept", "before", "n_total", "d", "used",
                 (F.size("used") + 1).alias("step"),
             )
         )
@@ -296,12 +298,11 @@ def greedy_feature_order(
         active = best.filter((F.col("kept") > 0) & (F.col("step") < F.col("d")) & ~stalled)
         if not active.take(1):
             break
-        chosen = active.select(*keys, F.col("feature").alias("chosen"))
-        nxt = state.join(chosen, keys)
-        nxt = nxt.filter(F.get(F.col("inside"), F.col("chosen"))).withColumn(
-            "used", F.array_union(F.col("used"), F.array(F.col("chosen").cast("int")))
-        ).drop("chosen")
-        state = _checkpointed(nxt)
+        chosen = F.broadcast(active.select(*keys, F.col("feature").alias("chosen")))
+        state = _checkpointed(
+            state.join(chosen, keys).filter(F.get(F.col("inside"), F.col("chosen"))).drop("chosen")
+        )
+        sets = active.select(*keys, "n_total", "d", taken.alias("used"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

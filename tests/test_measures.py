@@ -145,3 +145,13 @@ def test_one_class_numerator_is_zero_for_a_class_at_the_overall_mean(spark):
     cfs = stats.class_feature_stats(_frame(spark, rows), ["set_id"])
     got = {r["label"]: r["f1"] for r in measures.f1_one_class(cfs, ["set_id"]).collect()}
     assert got == {"a": math.inf, "b": 0.0, "c": math.inf}
+
+
+def test_rows_are_counted_by_feature_without_sorting_them(spark):
+    masks = spark.createDataFrame(
+        [(1, [True, False], 3), (1, [True, True], 2), (2, [False], 4)], "set_id long, inside array<boolean>, cnt long"
+    )
+    counted = overlap.rows_by_feature(masks, ["set_id"])
+    assert sorted(map(tuple, counted.collect())) == [(1, 0, 5, 5), (1, 1, 2, 5), (2, 0, 0, 4)]
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
